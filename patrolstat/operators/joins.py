@@ -136,16 +136,20 @@ def repartition_by_key(df: DataFrame, *keys: str, partitions: int | None = None)
     return df.repartition(partitions, *keys)
 
 
-def observed(lookup: DataFrame, facts: DataFrame, key: str | Mapping[str, str]) -> DataFrame:
+def observed(lookup: DataFrame, facts: DataFrame, key: str | Sequence[str] | Mapping[str, str]) -> DataFrame:
     """Rows of ``lookup`` whose key occurs in ``facts`` (left semi join).
 
-    Each lookup row appears at most once however many facts match; nothing is
-    collected to the driver.
+    ``key`` is a column name or a list of names present on both sides, or a
+    mapping ``{lookup_column: fact_column}``. Each lookup row appears at most
+    once however many facts match; nothing is collected to the driver.
     """
-    if isinstance(key, str):
-        return lookup.join(facts.select(key).where(F.col(key).isNotNull()), key, "left_semi")
-    (lk, fk), = key.items()
-    return lookup.join(facts, lookup[lk] == facts[fk], "left_semi")
+    if isinstance(key, Mapping):
+        return lookup.join(facts, _condition(lookup, facts, list(key.items())), "left_semi")
+    keys = [key] if isinstance(key, str) else list(key)
+    present = facts.select(*keys)
+    for k in keys:
+        present = present.where(F.col(k).isNotNull())
+    return lookup.join(present, keys, "left_semi")
 
 
 def members(facts: DataFrame, cohort: DataFrame, key: str) -> DataFrame:
