@@ -61,10 +61,17 @@ def point_counts(incidents: DataFrame, *keys: str | Column) -> DataFrame:
     return count_by(located, *keys, "lat", "lon", name="n")
 
 
-def zip_pairs(counts: DataFrame, geocode: DataFrame, strategy: str = "auto") -> DataFrame:
-    """Point counts joined to every geocode row of the point, keeping pairs with a non-NULL ZIP."""
+def zip_pairs(
+    counts: DataFrame, geocode: DataFrame, strategy: str = "auto", max_rows: int | None = None
+) -> DataFrame:
+    """Point counts joined to every geocode row of the point, keeping pairs with a non-NULL ZIP.
+
+    ``max_rows`` bounds the lookup for the replicating strategies (see
+    :func:`patrolstat.operators.joins.enrich`).
+    """
     lookup = geocode_first_zip(geocode).where(F.col("zip").isNotNull())
-    return enrich(counts, lookup, POINT, how="inner", strategy=strategy)
+    extra = {} if max_rows is None else {"max_rows": max_rows}
+    return enrich(counts, lookup, POINT, how="inner", strategy=strategy, **extra)
 
 
 def observed_zips(incidents: DataFrame, geocode: DataFrame) -> DataFrame:
