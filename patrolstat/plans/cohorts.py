@@ -45,8 +45,14 @@ from patrolstat.sources.tables import read_table
 # so it runs only while the reduced lookup stays below this many rows.
 NESTED_LOOP_MAX_LOOKUP_ROWS = 100_000
 
-_TOP_ORDER = [F.desc_nulls_last("income"), F.asc("zip"), F.asc("community")]
-_BOTTOM_ORDER = [F.asc_nulls_first("income"), F.asc("zip"), F.asc("community")]
+
+
+def _top_order() -> list[Column]:
+    return [F.desc_nulls_last("income"), F.asc("zip"), F.asc("community")]
+
+
+def _bottom_order() -> list[Column]:
+    return [F.asc_nulls_first("income"), F.asc("zip"), F.asc("community")]
 
 
 def _reduced_geocode(geocode: DataFrame, income: DataFrame) -> DataFrame:
@@ -97,8 +103,8 @@ def income_cohort_profile(
     zc = zip_descent_counts(facts, geocode, strategy, income=income)
     candidates = observed(income_parsed(income), zc, "zip")
     cohorts = (
-        _tagged(top_k(candidates, _TOP_ORDER, k), "top")
-        .unionByName(_tagged(top_k(candidates, _BOTTOM_ORDER, k), "bottom"))
+        _tagged(top_k(candidates, _top_order(), k), "top")
+        .unionByName(_tagged(top_k(candidates, _bottom_order(), k), "bottom"))
         .distinct()
     )
     members = zc.join(F.broadcast(cohorts), "zip")
@@ -127,8 +133,8 @@ def income_cohort_profile_all_years(
     zc = zip_descent_counts(facts, geocode, strategy, keys=("year",), income=income)
     candidates = zc.select("year", "zip").distinct().join(income_parsed(income), "zip")
     cohorts = (
-        _tagged(_per_year_first(candidates, _TOP_ORDER, k), "top", "year")
-        .unionByName(_tagged(_per_year_first(candidates, _BOTTOM_ORDER, k), "bottom", "year"))
+        _tagged(_per_year_first(candidates, _top_order(), k), "top", "year")
+        .unionByName(_tagged(_per_year_first(candidates, _bottom_order(), k), "bottom", "year"))
         .distinct()
     )
     members = zc.join(cohorts, ["year", "zip"])

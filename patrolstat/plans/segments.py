@@ -23,20 +23,21 @@ def street_incidents(incidents: DataFrame, premise: str = "STREET") -> DataFrame
     return street_with_time(incidents, premise)
 
 
-def _segmented(df: DataFrame, *keep: str) -> DataFrame:
+def with_day_segment(df: DataFrame, *keep: str) -> DataFrame:
+    """Columns ``keep`` and ``time_segment``, the part of the day of ``time_occ``."""
     return df.select(*keep, day_segment(F.col("time_occ")).alias("time_segment"))
 
 
 def day_segment_counts(incidents: DataFrame, premise: str = "STREET") -> DataFrame:
     """Street incidents with a known time, counted per part of the day, most frequent first."""
     street = street_with_time(incidents.select("premis_desc", "time_occ"), premise)
-    return count_by(_segmented(street), "time_segment").orderBy(F.desc("count"), F.asc("time_segment"))
+    return count_by(with_day_segment(street), "time_segment").orderBy(F.desc("count"), F.asc("time_segment"))
 
 
 def descent_by_segment(incidents: DataFrame, premise: str = "STREET") -> DataFrame:
     """Street incidents with a known time per (part of the day, victim descent code)."""
     street = street_with_time(incidents.select("premis_desc", "time_occ", "vict_descent"), premise)
-    return count_by(_segmented(street, "vict_descent"), "time_segment", "vict_descent").select(
+    return count_by(with_day_segment(street, "vict_descent"), "time_segment", "vict_descent").select(
         "time_segment", "vict_descent", "count"
     )
 
@@ -44,7 +45,7 @@ def descent_by_segment(incidents: DataFrame, premise: str = "STREET") -> DataFra
 def segment_premise_matrix(incidents: DataFrame) -> DataFrame:
     """Incidents with a known time per (premise text, part of the day), for every premise."""
     timed = incidents.select("premis_desc", "time_occ").where(F.col("time_occ").isNotNull())
-    return count_by(_segmented(timed, "premis_desc"), "premis_desc", "time_segment")
+    return count_by(with_day_segment(timed, "premis_desc"), "premis_desc", "time_segment")
 
 
 def premise_counts(incidents: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Readers and writers: Parquet tables, CSV in its schema modes, scratch folders."""
 
 from patrolstat.sources.tables import INCIDENT_COLUMNS, INCIDENT_SCHEMA, read_table, read_parquet
-from patrolstat.sources.csv import read_csv, write_csv
+from patrolstat.sources.csv import read_csv, read_incident_csv, read_station_list, write_csv
 from patrolstat.sources.parquet import write_parquet
 from patrolstat.sources.workspace import scratch_path
 
@@ -9,6 +9,8 @@ __all__ = [
     "INCIDENT_COLUMNS",
     "INCIDENT_SCHEMA",
     "read_csv",
+    "read_incident_csv",
+    "read_station_list",
     "read_parquet",
     "read_table",
     "scratch_path",
