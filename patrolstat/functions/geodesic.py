@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 # WGS-84 ellipsoid: equatorial radius in km and flattening.
 WGS84_A_KM = 6378.137
@@ -25,19 +25,37 @@ WGS84_F = 1 / 298.257223563
 WGS84_B_KM = WGS84_A_KM * (1 - WGS84_F)
 
 _P = "__geo_"
+# Double literals for the SQL text (a plain decimal literal would be DECIMAL).
+_F = f"{WGS84_F!r}D"
 
 
-def _c(name: str) -> Column:
-    return F.col(_P + name)
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _reduced(lat_deg: Column) -> tuple[Column, Column]:
-    """sin and cos of the reduced latitude, ``tan U = (1 - f) tan(lat)``."""
-    phi = F.radians(lat_deg)
-    s = (1 - WGS84_F) * F.sin(phi)
-    c = F.cos(phi)
-    h = F.sqrt(s * s + c * c)
-    return s / h, c / h
+def _reduced_sql(lat: str, tag: str) -> list[str]:
+    """sin and cos of the reduced latitude, ``tan U = (1 - f) tan(lat)``, as SQL columns."""
+    s = f"((1 - {_F}) * sin(radians({lat})))"
+    c = f"cos(radians({lat}))"
+    h = f"sqrt({s} * {s} + {c} * {c})"
+    return [f"{s} / {h} AS {_P}su{tag}", f"{c} / {h} AS {_P}cu{tag}"]
+
+
+def _pass_sql(i: int) -> list[str]:
+    """Terms of iteration ``i`` from its longitude on the auxiliary sphere ``lam{i}``, as named SQL columns."""
+    p = _P
+    lam, ss, cs, sa, c2a = f"{p}lam{i}", f"{p}ss{i}", f"{p}cs{i}", f"{p}sa{i}", f"{p}c2a{i}"
+    a = f"({p}cu2 * sin({lam}))"
+    b = f"({p}cu1 * {p}su2 - {p}su1 * {p}cu2 * cos({lam}))"
+    return [
+        f"sqrt({a} * {a} + {b} * {b}) AS {ss}",
+        f"{p}su1 * {p}su2 + {p}cu1 * {p}cu2 * cos({lam}) AS {cs}",
+        f"atan2({ss}, {cs}) AS {p}sigma{i}",
+        # Guarded divisions: identical points (ss = 0) and lines along the equator (c2a = 0).
+        f"CASE WHEN {ss} = 0 THEN 0D ELSE {p}cu1 * {p}cu2 * sin({lam}) / {ss} END AS {sa}",
+        f"1 - {sa} * {sa} AS {c2a}",
+        f"CASE WHEN {c2a} = 0 THEN 0D ELSE {cs} - 2 * {p}su1 * {p}su2 / {c2a} END AS {p}c2sm{i}",
+    ]
 
 
 def with_distance(
@@ -54,100 +72,62 @@ def with_distance(
 
     Coordinates are in degrees. The distance is NULL when an input is NULL or
     not finite, or a latitude lies beyond 90 degrees; 0 for identical points.
+
+    Each pass of the iteration is one projection whose columns refer to the
+    named columns before them (lateral column aliases), so no pass is
+    expanded inside the next. The terms are SQL expression text, which
+    Spark parses in one call per pass.
     """
-    keep = [F.col(c) for c in df.columns]
-    inputs = [F.col(lat1), F.col(lon1), F.col(lat2), F.col(lon2)]
-    valid = None
-    for c in inputs:
-        ok = c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
-        valid = ok if valid is None else valid & ok
-    valid = valid & (F.abs(F.col(lat1)) <= 90) & (F.abs(F.col(lat2)) <= 90)
-
-    su1, cu1 = _reduced(F.col(lat1))
-    su2, cu2 = _reduced(F.col(lat2))
-    dlon = F.radians(F.col(lon2) - F.col(lon1))
-    start = df.select(
+    p = _P
+    keep = [_q(c) for c in df.columns]
+    la1, lo1, la2, lo2 = (_q(c) for c in (lat1, lon1, lat2, lon2))
+    valid = " AND ".join(f"({c} IS NOT NULL AND NOT isnan({c}) AND abs({c}) < double('inf'))" for c in (la1, lo1, la2, lo2))
+    valid += f" AND abs({la1}) <= 90 AND abs({la2}) <= 90"
+    dlon = f"radians({lo2} - {lo1})"
+    carried = [f"{p}{n}" for n in ("ok", "L", "su1", "cu1", "su2", "cu2")]
+    frame = df.selectExpr(
         *keep,
-        valid.alias(_P + "ok"),
-        F.atan2(F.sin(dlon), F.cos(dlon)).alias(_P + "L"),
-        su1.alias(_P + "su1"),
-        cu1.alias(_P + "cu1"),
-        su2.alias(_P + "su2"),
-        cu2.alias(_P + "cu2"),
+        f"COALESCE({valid}, false) AS {p}ok",
+        f"atan2(sin({dlon}), cos({dlon})) AS {p}L",
+        *_reduced_sql(la1, "1"),
+        *_reduced_sql(la2, "2"),
+        f"{p}L AS {p}lam0",
     )
-    cur = start.select("*", _c("L").alias(_P + "lam"), F.lit(math.inf).alias(_P + "prev"))
-    base = [F.col(c) for c in df.columns] + [_c(n) for n in ("ok", "L", "su1", "cu1", "su2", "cu2")]
-
-    def sigma_terms(frame: DataFrame) -> DataFrame:
-        sl, cl = F.sin(_c("lam")), F.cos(_c("lam"))
-        a = _c("cu2") * sl
-        b = _c("cu1") * _c("su2") - _c("su1") * _c("cu2") * cl
-        frame = frame.select(
-            *base,
-            _c("lam"),
-            _c("prev"),
-            F.sqrt(a * a + b * b).alias(_P + "ss"),
-            (_c("su1") * _c("su2") + _c("cu1") * _c("cu2") * cl).alias(_P + "cs"),
-            sl.alias(_P + "sl"),
-        )
-        sin_alpha = F.when(_c("ss") == 0, F.lit(0.0)).otherwise(_c("cu1") * _c("cu2") * _c("sl") / _c("ss"))
-        frame = frame.select(
-            *base,
-            _c("lam"),
-            _c("prev"),
-            _c("ss"),
-            _c("cs"),
-            F.atan2(_c("ss"), _c("cs")).alias(_P + "sigma"),
-            sin_alpha.alias(_P + "sa"),
-        )
-        cos2a = 1 - _c("sa") * _c("sa")
-        return frame.select(
-            *base,
-            _c("lam"),
-            _c("prev"),
-            _c("ss"),
-            _c("cs"),
-            _c("sigma"),
-            _c("sa"),
-            cos2a.alias(_P + "c2a"),
-        ).select(
-            "*",
-            F.when(_c("c2a") == 0, F.lit(0.0))
-            .otherwise(_c("cs") - 2 * _c("su1") * _c("su2") / _c("c2a"))
-            .alias(_P + "c2sm"),
+    for i in range(passes):
+        c2a, sa, ss, cs, c2sm = (f"{p}{t}{i}" for t in ("c2a", "sa", "ss", "cs", "c2sm"))
+        cc = f"({_F} / 16 * {c2a} * (4 + {_F} * (4 - 3 * {c2a})))"
+        new_lam = (
+            f"{p}L + (1 - {cc}) * {_F} * {sa} * ({p}sigma{i} + {cc} * {ss} * ({c2sm} + {cc} * {cs} "
+            f"* (-1 + 2 * {c2sm} * {c2sm})))"
         )
-
-    for _ in range(passes):
-        t = sigma_terms(cur)
-        cc = WGS84_F / 16 * _c("c2a") * (4 + WGS84_F * (4 - 3 * _c("c2a")))
-        new_lam = _c("L") + (1 - cc) * WGS84_F * _c("sa") * (
-            _c("sigma")
-            + cc * _c("ss") * (_c("c2sm") + cc * _c("cs") * (-1 + 2 * _c("c2sm") * _c("c2sm")))
-        )
-        cur = t.select(*base, new_lam.alias(_P + "lam"), _c("lam").alias(_P + "prev"))
-
-    t = sigma_terms(cur)
-    u2 = _c("c2a") * (WGS84_A_KM**2 - WGS84_B_KM**2) / WGS84_B_KM**2
-    t = t.select("*", u2.alias(_P + "u2"))
-    big_a = 1 + _c("u2") / 16384 * (4096 + _c("u2") * (-768 + _c("u2") * (320 - 175 * _c("u2"))))
-    big_b = _c("u2") / 1024 * (256 + _c("u2") * (-128 + _c("u2") * (74 - 47 * _c("u2"))))
-    t = t.select("*", big_a.alias(_P + "A"), big_b.alias(_P + "B"))
-    c2sm, ss, cs, bb = _c("c2sm"), _c("ss"), _c("cs"), _c("B")
-    delta = bb * ss * (
-        c2sm
-        + bb / 4 * (cs * (-1 + 2 * c2sm * c2sm) - bb / 6 * c2sm * (-3 + 4 * ss * ss) * (-3 + 4 * c2sm * c2sm))
+        frame = frame.selectExpr(*keep, *carried, f"{p}lam{i} AS {p}prev", *_pass_sql(i), f"{new_lam} AS {p}lam{i + 1}")
+
+    n = passes
+    c2a, ss, cs, c2sm, sigma = (f"{p}{t}{n}" for t in ("c2a", "ss", "cs", "c2sm", "sigma"))
+    ep2 = f"{(WGS84_A_KM**2 - WGS84_B_KM**2) / WGS84_B_KM**2!r}D"
+    u2, big_a, big_b = f"{p}u2", f"{p}A", f"{p}B"
+    delta = (
+        f"{big_b} * {ss} * ({c2sm} + {big_b} / 4 * ({cs} * (-1 + 2 * {c2sm} * {c2sm}) "
+        f"- {big_b} / 6 * {c2sm} * (-3 + 4 * {ss} * {ss}) * (-3 + 4 * {c2sm} * {c2sm})))"
     )
-    dist = WGS84_B_KM * _c("A") * (_c("sigma") - delta)
-    converged = (F.abs(_c("lam") - _c("prev")) <= tolerance) & (F.abs(_c("lam")) <= math.pi)
-    result = F.when(~_c("ok"), F.lit(None).cast("double")).when(
-        converged,
-        dist,
-    ).otherwise(
-        F.raise_error(
-            F.lit(
-                "geodesic iteration did not converge (nearly antipodal points); "
-                "use geodesic_km_udf for such pairs"
-            )
-        ).cast("double")
+    lam = f"{p}lam{n}"
+    converged = f"abs({lam} - {p}prev) <= {tolerance!r} AND abs({lam}) <= {math.pi!r}D"
+    message = (
+        "geodesic iteration did not converge (nearly antipodal points); use geodesic_km_udf for such pairs"
     )
-    return t.select(*keep, result.alias(out))
+    result = (
+        f"CASE WHEN NOT {p}ok THEN CAST(NULL AS DOUBLE) "
+        f"WHEN {converged} THEN {WGS84_B_KM!r}D * {big_a} * ({sigma} - ({delta})) "
+        f"ELSE CAST(raise_error('{message}') AS DOUBLE) END"
+    )
+    return frame.selectExpr(
+        *keep,
+        *carried,
+        lam,
+        f"{p}prev",
+        *_pass_sql(n),
+        f"{c2a} * {ep2} AS {u2}",
+        f"1 + {u2} / 16384 * (4096 + {u2} * (-768 + {u2} * (320 - 175 * {u2}))) AS {big_a}",
+        f"{u2} / 1024 * (256 + {u2} * (-128 + {u2} * (74 - 47 * {u2}))) AS {big_b}",
+        f"{result} AS {_q(out)}",
+    ).select(*df.columns, out)
