@@ -46,7 +46,7 @@ def _reduced_sql(lat: str, tag: str) -> list[str]:
     s = f"((1 - {_F}) * sin(radians({lat})))"
     c = f"cos(radians({lat}))"
     h = f"sqrt({s} * {s} + {c} * {c})"
-    return [f"{s} / {h} AS {_P}su{tag}", f"{c} / {h} AS {_P}cu{tag}"]
+    return [f"coalesce({s} / {h}, 0D) AS {_P}su{tag}", f"coalesce({c} / {h}, 0D) AS {_P}cu{tag}"]
 
 
 def _pass_sql(lam: str, tag: str) -> list[str]:
@@ -60,9 +60,9 @@ def _pass_sql(lam: str, tag: str) -> list[str]:
         f"{p}su1su2 + {p}cu1cu2 * {cl} AS {cs}",
         f"atan2({ss}, {cs}) AS {p}sigma{tag}",
         # Guarded divisions: identical points (ss = 0) and lines along the equator (c2a = 0).
-        f"CASE WHEN {ss} = 0 THEN 0D ELSE {p}cu1cu2 * {sl} / {ss} END AS {sa}",
+        f"coalesce(CASE WHEN {ss} = 0 THEN 0D ELSE {p}cu1cu2 * {sl} / {ss} END, 0D) AS {sa}",
         f"1 - {sa} * {sa} AS {c2a}",
-        f"CASE WHEN {c2a} = 0 THEN 0D ELSE {cs} - 2 * {p}su1su2 / {c2a} END AS {p}c2sm{tag}",
+        f"coalesce(CASE WHEN {c2a} = 0 THEN 0D ELSE {cs} - 2 * {p}su1su2 / {c2a} END, 0D) AS {p}c2sm{tag}",
     ]
 
 
@@ -81,7 +81,7 @@ def _aitken_sql(x: str, y: str, z: str) -> str:
     """Aitken's extrapolation of the iterates ``x``, ``y = g(x)``, ``z = g(y)``; ``z`` where it is undefined."""
     d = f"({z} - 2 * {y} + {x})"
     guess = f"({x} - ({y} - {x}) * ({y} - {x}) / {d})"
-    return f"CASE WHEN {d} = 0 THEN {z} WHEN abs({guess}) < double('inf') THEN {guess} ELSE {z} END"
+    return f"coalesce(CASE WHEN {d} = 0 THEN {z} WHEN abs({guess}) < double('inf') THEN {guess} ELSE {z} END, {z})"
 
 
 def with_distance(
@@ -109,11 +109,16 @@ def with_distance(
     la1, lo1, la2, lo2 = (_q(c) for c in (lat1, lon1, lat2, lon2))
     valid = " AND ".join(f"({c} IS NOT NULL AND NOT isnan({c}) AND abs({c}) < double('inf'))" for c in (la1, lo1, la2, lo2))
     valid += f" AND abs({la1}) <= 90 AND abs({la2}) <= 90"
+    # Invalid rows are computed on zeros and set to NULL at the end. With
+    # non-nullable inputs, and divisions wrapped in coalesce, no intermediate
+    # column is nullable, so the generated code carries no null checks.
+    ok = f"COALESCE({valid}, false)"
+    la1, lo1, la2, lo2 = (f"IF({p}ok, coalesce({c}, 0D), 0D)" for c in (la1, lo1, la2, lo2))
     dlon = f"radians({lo2} - {lo1})"
     carried = [f"{p}{n}" for n in ("ok", "L", "su1su2", "cu1cu2", "cu1su2", "su1cu2", "cu2")]
     frame = df.selectExpr(
         *keep,
-        f"COALESCE({valid}, false) AS {p}ok",
+        f"{ok} AS {p}ok",
         f"atan2(sin({dlon}), cos({dlon})) AS {p}L",
         *_reduced_sql(la1, "1"),
         *_reduced_sql(la2, "2"),

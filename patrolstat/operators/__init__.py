@@ -16,6 +16,7 @@ from patrolstat.operators.joins import (
     repartition_by_key,
     union_tagged,
 )
+from patrolstat.operators.partitioning import spread
 from patrolstat.operators.aggregates import (
     bottom_k,
     collect_sorted_set,
@@ -41,6 +42,7 @@ __all__ = [
     "occurred_in_year",
     "rank_within",
     "repartition_by_key",
+    "spread",
     "street_with_time",
     "sum_by",
     "top_k",

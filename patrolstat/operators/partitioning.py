@@ -1,0 +1,30 @@
+"""Partition counts for CPU-heavy per-row work.
+
+A scan gets one task per file split, and a Parquet split holds whole row
+groups, so a small file of two row groups is read by two tasks however many
+cores the cluster has. For cheap operators that does not matter; for
+per-row work such as the geodesic distance it leaves most cores idle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    An input with fewer partitions is redistributed round-robin; one with
+    enough, which is every input of real size, is returned unchanged, so no
+    shuffle is added at scale. ``df`` should be a scan-side plan (scan,
+    filter, projection): its partition count is read from the physical plan
+    without running it. A streaming ``df`` is returned unchanged: each
+    micro-batch is planned on its own.
+    """
+    if df.isStreaming:
+        return df
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

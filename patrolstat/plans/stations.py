@@ -9,8 +9,9 @@ two pairs and a NULL or non-integer area gives none.
 Plan shape of :func:`station_distance_report` with the default strategy: scan
 of five columns with the coordinate filters pushed into Parquet, a broadcast
 hash join against the station lookup (its size is checked first), the
-distance as staged built-in expressions inside whole-stage codegen, then a
-partial aggregate per division. The only shuffle carries one partial row per
+distance by a vectorised UDF over Arrow batches (or, with
+``method="native"``, as built-in expressions inside whole-stage codegen),
+then a partial aggregate per division. The only shuffle carries one partial row per
 division per task; the fact table itself is never shuffled, so a hot area
 costs nothing extra.
 """
@@ -31,6 +32,7 @@ from patrolstat.functions.geodesic_udf import geodesic_km, geodesic_km_udf
 from patrolstat.operators.aggregates import mean_and_count
 from patrolstat.operators.filters import valid_coordinates, weapon_prefix
 from patrolstat.operators.joins import enrich, fits_rows, union_tagged
+from patrolstat.operators.partitioning import spread
 from patrolstat.plans.profiles import DUCK_AREA_NO, DUCK_DATE_OCC
 from patrolstat.sources.tables import read_table
 
@@ -55,7 +57,15 @@ def station_pairs(
     )
 
 
-def _distance(pairs: DataFrame, method: str) -> DataFrame:
+# How distances are computed unless a caller asks otherwise. The vectorised
+# UDF is the default: it solves every pair, nearly antipodal ones included, and
+# measured as fast as the built-in expressions even when the JVM compiles
+# those (they fuse into one generated method above the JIT's default size
+# limit, where they run about ten times slower).
+DEFAULT_DISTANCE_METHOD = "udf"
+
+
+def _distance(pairs: DataFrame, method: str = DEFAULT_DISTANCE_METHOD) -> DataFrame:
     if method == "native":
         return with_distance(pairs, "lat", "lon", "y", "x", out="distance_km")
     if method == "udf":
@@ -74,11 +84,19 @@ def station_distances(
     stations: DataFrame,
     prefix: str = "1",
     strategy: str = "auto",
-    method: str = "native",
+    method: str = DEFAULT_DISTANCE_METHOD,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Firearm incidents paired with their area's stations, with ``distance_km`` to each."""
-    pairs = station_pairs(firearm_facts(incidents, prefix), stations, strategy, partitions)
+    """Firearm incidents paired with their area's stations, with ``distance_km`` to each.
+
+    Except under the ``repartition`` strategy, which shuffles the facts
+    anyway, the facts are spread over all cores first (see
+    :func:`patrolstat.operators.partitioning.spread`).
+    """
+    facts = firearm_facts(incidents, prefix)
+    if strategy != "repartition":
+        facts = spread(facts)
+    pairs = station_pairs(facts, stations, strategy, partitions)
     return _distance(pairs, method)
 
 
@@ -87,15 +105,16 @@ def station_distance_report(
     stations: DataFrame,
     prefix: str = "1",
     strategy: str = "auto",
-    method: str = "native",
+    method: str = DEFAULT_DISTANCE_METHOD,
     partitions: int | None = None,
 ) -> DataFrame:
     """Per division: mean distance (rounded half up to 3 places) and number of incident-station pairs.
 
     ``strategy`` is the physical join (``auto``, ``broadcast``, ``repartition``
     and the others of :func:`patrolstat.operators.joins.enrich`); ``method`` is
-    ``native`` (built-in expressions) or ``udf`` (vectorised Python, valid for
-    any pair of points). All give the same rows. Most pairs first.
+    ``udf`` (vectorised Python over Arrow batches, valid for any pair of
+    points) or ``native`` (built-in expressions, which raise an error on nearly
+    antipodal pairs). All give the same rows. Most pairs first.
     """
     dist = station_distances(incidents, stations, prefix, strategy, method, partitions)
     report = mean_and_count(dist, "division", "distance_km")
@@ -109,7 +128,7 @@ def distance_by_weapon_class(incidents: DataFrame, stations: DataFrame) -> DataF
             F.col("weapon_used_cd").isNotNull()
         )
     ).withColumn("weapon_class", F.substring(F.col("weapon_used_cd").cast("string"), 1, 1))
-    dist = _distance(station_pairs(facts, stations), "native")
+    dist = _distance(station_pairs(spread(facts), stations))
     return mean_and_count(dist, ["weapon_class", "division"], "distance_km")
 
 
@@ -117,7 +136,7 @@ def station_distance_by_year(incidents: DataFrame, stations: DataFrame, prefix:
     """The distance report per (occurrence year, division); unparseable dates form a NULL year."""
     facts = firearm_facts(incidents, prefix)
     facts = facts.withColumn("year", F.year(as_timestamp(facts, "date_occ")))
-    dist = _distance(station_pairs(facts, stations), "native")
+    dist = _distance(station_pairs(spread(facts), stations))
     return mean_and_count(dist, ["year", "division"], "distance_km").select(
         "year", "division", "average_distance", "incidents"
     )
@@ -142,7 +161,7 @@ def approx_median_distance_by_division(
 def incident_station_distance(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Every incident with valid coordinates, any weapon, paired with its area's stations, with the distance."""
     facts = with_area_no(valid_coordinates(incidents.select("dr_no", "area", "lat", "lon")))
-    dist = _distance(station_pairs(facts, stations), "native")
+    dist = _distance(station_pairs(spread(facts), stations))
     return dist.select("dr_no", "prec", "division", "distance_km")
 
 
@@ -231,6 +250,7 @@ def nearest_station(incidents: DataFrame, stations: DataFrame, max_stations: int
         F.lit(None).cast("double").alias("nearest_km"),
         F.lit(None).cast("int").alias("nearest_prec"),
     )
+    facts = spread(facts)
     posts = stations.select(F.col("prec").cast("int").alias("prec"), "division", "y", "x")
     if fits_rows(posts, max_stations):
         parts = [posts]
