@@ -1,0 +1,23 @@
+from pyspark.sql import functions as F
+
+from patrolstat.operators.partitioning import spread
+from tests.conftest import as_multiset
+
+
+def test_few_partitions_are_spread_over_the_cores(spark):
+    df = spark.range(0, 1000, 1, 1).withColumn("v", F.col("id") % 7)
+    out = spread(df)
+    assert out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert as_multiset(out.collect()) == as_multiset(df.collect())
+
+
+def test_enough_partitions_pass_through(spark):
+    n = spark.sparkContext.defaultParallelism
+    df = spark.range(0, 1000, 1, n * 2)
+    assert spread(df) is df
+    assert spread(df, min_partitions=n * 4).rdd.getNumPartitions() == n * 4
+
+
+def test_streams_pass_through(spark):
+    stream = spark.readStream.format("rate").load()
+    assert spread(stream) is stream
