@@ -9,8 +9,8 @@ and NULL never matches. The strategy decides only how Spark executes it:
     broadcast, and skewed partitions of a sort-merge join are split.
 ``broadcast``
     The lookup is replicated to every task, so the facts are never shuffled.
-    The lookup's row count is checked first (a bounded count that stops after
-    ``max_rows + 1`` rows); beyond the bound the join falls back to a shuffled
+    The lookup's row count is checked first (a bounded count, see
+    :func:`fits_rows`); beyond the bound the join falls back to a shuffled
     hash join instead of risking executor memory.
 ``merge``
     Sort-merge join: both sides are shuffled and sorted on the keys.
@@ -47,8 +47,12 @@ _SALT = "__join_salt"
 def fits_rows(df: DataFrame, max_rows: int) -> bool:
     """True if ``df`` has at most ``max_rows`` rows.
 
-    Runs a bounded count: the scan stops once ``max_rows + 1`` rows are found,
-    so checking a huge table costs little.
+    Runs a bounded count: each task stops reading its partition after
+    ``max_rows + 1`` rows, and only the columns ``df`` needs are read. The
+    check therefore costs at most one pass over the lookup, no more than the
+    shuffled join that replaces the broadcast when the lookup is too large.
+    (Stopping across partitions needs an incremental ``take``, which would
+    ship up to ``max_rows`` rows to the driver.)
     """
     return df.limit(max_rows + 1).count() <= max_rows
 
