@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from patrolstat.functions.codes import integer_text
 from patrolstat.functions.dates import as_timestamp
-from patrolstat.functions.geodesic import WGS84_F, with_distance
+from patrolstat.functions.geodesic import WGS84_A_KM, WGS84_F, with_distance
 from patrolstat.functions.geodesic_udf import geodesic_km, geodesic_km_udf
 from patrolstat.operators.aggregates import mean_and_count
 from patrolstat.operators.filters import valid_coordinates, weapon_prefix
@@ -202,21 +202,53 @@ def tagged_area_union(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+# Bounds on the geodesic length from the central angle between the same
+# latitudes and longitudes taken as points of the unit sphere: on the
+# ellipsoid a length element is at least the smallest radius of curvature
+# (meridional, at the equator) and at most the largest (at the poles) times
+# the spherical one. Widened by 1e-9 for rounding in both computations.
+_E2 = WGS84_F * (2 - WGS84_F)
+_R_LOW_KM = WGS84_A_KM * (1 - _E2) * (1 - 1e-9)
+_R_HIGH_KM = WGS84_A_KM / math.sqrt(1 - _E2) * (1 + 1e-9)
+# A station is skipped only if it is provably farther by more than this
+# (1 cm), far above the error of Vincenty's formula (about 0.1 mm), so the
+# skipped station could not come out nearer in the computed distances either.
+_SLACK_KM = 1e-5
+
+
+def _central_angle(lat, lon, y, x):
+    """Central angle in radians between ``(lat, lon)`` arrays and one point ``(y, x)``, all in degrees."""
+    p1, p2 = np.radians(lat), math.radians(y)
+    h = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * math.cos(p2) * np.sin(np.radians(x - lon) / 2) ** 2
+    return 2 * np.arcsin(np.sqrt(np.clip(h, 0.0, 1.0)))
+
+
 def _nearer(stations: pd.DataFrame, batches):
     """mapInPandas body: improve each row's running nearest station with the given stations.
 
     ``stations`` is sorted by division, so among equal distances the first
     one seen has the smallest division text; a later chunk wins a tie only
-    with a smaller division.
+    with a smaller division. A station whose lower distance bound exceeds
+    the row's best upper bound (or its best distance so far) can neither win
+    nor tie, so its exact distance is computed only for the other rows.
     """
+    posts = list(stations.itertuples(index=False))
     for pdf in batches:
         lat = pdf["lat"].to_numpy("float64", na_value=np.nan)
         lon = pdf["lon"].to_numpy("float64", na_value=np.nan)
         best_km = pdf["nearest_km"].to_numpy("float64", na_value=np.inf)
         best_div = pdf["nearest_division"].to_numpy(dtype=object)
         best_prec = pdf["nearest_prec"].astype("Float64").to_numpy("float64", na_value=np.nan)
-        for prec, division, y, x in stations.itertuples(index=False):
-            d = geodesic_km(lat, lon, np.full(lat.shape, y), np.full(lat.shape, x))
+        angles = [_central_angle(lat, lon, y, x) for _, _, y, x in posts]
+        bound = best_km.copy()
+        for theta in angles:
+            bound = np.fmin(bound, _R_HIGH_KM * theta)
+        for (prec, division, y, x), theta in zip(posts, angles):
+            candidate = _R_LOW_KM * theta - _SLACK_KM <= bound
+            d = np.full(lat.shape, np.nan)
+            if candidate.any():
+                n = int(candidate.sum())
+                d[candidate] = geodesic_km(lat[candidate], lon[candidate], np.full(n, y), np.full(n, x))
             tie = d == best_km
             if tie.any():
                 tie &= np.array([b is None or division < b for b in best_div], dtype=bool)
