@@ -1,0 +1,40 @@
+"""Connected components of a distributed edge list."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from patrolstat.llm.corpus import materialise
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node``, ``root`` for every node of the links ``a``, ``b``: the smallest node reachable from it.
+
+    Alternates two steps until nothing changes: every node links its larger neighbours, then its smaller ones, to the
+    smallest it knows. Links only shrink in number, hubs are aggregated before they are shuffled, and each round is
+    written to the shared scratch folder, so a lost executor costs one round at most.
+    """
+    links = _relinked(edges.where("a <> b"))
+    before = None
+    while True:
+        links = materialise(links, "links")
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            break
+        before = state
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        links = _relinked(larger)
+        least = links.groupBy("a").agg(F.min("b").alias("least"))
+        smaller = links.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        links = _relinked(smaller.unionByName(least.withColumnRenamed("least", "b")))
+    nodes = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return nodes.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+
+
+def _relinked(links: DataFrame) -> DataFrame:
+    """Distinct links from the larger node ``a`` to the smaller ``b``."""
+    ordered = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    return ordered.distinct()
