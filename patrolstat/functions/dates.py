@@ -8,8 +8,6 @@ The time of day of an occurrence is kept apart, as ``HHMM`` in ``time_occ``.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, functions as F
 from pyspark.sql.types import StringType
 
@@ -32,9 +30,9 @@ def as_timestamp(df, name: str, pattern: str = REPORT_DATE_PATTERN) -> Column:
     return F.col(name)
 
 
-def year_bounds(year: int) -> tuple[dt.datetime, dt.datetime]:
-    """``[start, end)`` of a calendar year."""
-    return dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
+def year_bounds(year: int) -> tuple[Column, Column]:
+    """``[start, end)`` of a calendar year in the session's time zone, whatever the zone of this process."""
+    return tuple(F.lit(f"{y:04d}-01-01 00:00:00").cast("timestamp") for y in (year, year + 1))
 
 
 def in_year(ts: Column, year: int) -> Column:
@@ -45,7 +43,7 @@ def in_year(ts: Column, year: int) -> Column:
     filter and row groups of other years are skipped.
     """
     start, end = year_bounds(year)
-    return (ts >= F.lit(start)) & (ts < F.lit(end))
+    return (ts >= start) & (ts < end)
 
 
 def valid_hhmm(t: Column) -> Column:

@@ -66,6 +66,7 @@ def _vincenty(su1, cu1, su2, cu2, big_l, max_iter=200, tol=1e-13):
     lam = big_l.copy()
     done = np.zeros(lam.shape, dtype=bool)
     out = np.full(lam.shape, np.nan)
+    settled = np.zeros(lam.shape, dtype=bool)
     for _ in range(max_iter):
         sl, cl = np.sin(lam), np.cos(lam)
         ss = np.hypot(cu2 * sl, cu1 * su2 - su1 * cu2 * cl)
@@ -76,9 +77,11 @@ def _vincenty(su1, cu1, su2, cu2, big_l, max_iter=200, tol=1e-13):
             c2a = 1 - sa * sa
             c2sm = np.where(c2a == 0, 0.0, cs - 2 * su1 * su2 / c2a)
         new = big_l + _lambda_correction(sigma, ss, cs, c2sm, sa, c2a)
-        conv = (np.abs(new - lam) <= tol) & ~done
-        out = np.where(conv, _length(sigma, ss, cs, c2sm, c2a), out)
-        done |= conv
+        # One more pass after a pair settles: the tolerance alone is coarse against the angle between near points.
+        last = settled & ~done
+        out = np.where(last, _length(sigma, ss, cs, c2sm, c2a), out)
+        done |= last
+        settled |= np.abs(new - lam) <= tol
         lam = np.where(done, lam, new)
         if done.all():
             break

@@ -13,24 +13,19 @@ from patrolstat.operators.joins import (
     fits_rows,
     members,
     observed,
-    repartition_by_key,
     union_tagged,
 )
-from patrolstat.operators.partitioning import spread
 from patrolstat.operators.aggregates import (
-    bottom_k,
     collect_sorted_set,
     count_by,
     mean_and_count,
     rank_within,
-    sum_by,
     top_k,
     top_n_per_group,
 )
 
 __all__ = [
     "JOIN_STRATEGIES",
-    "bottom_k",
     "collect_sorted_set",
     "count_by",
     "enrich",
@@ -41,10 +36,7 @@ __all__ = [
     "observed",
     "occurred_in_year",
     "rank_within",
-    "repartition_by_key",
-    "spread",
     "street_with_time",
-    "sum_by",
     "top_k",
     "top_n_per_group",
     "union_tagged",

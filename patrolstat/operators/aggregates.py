@@ -17,11 +17,6 @@ def count_by(df: DataFrame, *keys: str | Column, name: str = "count") -> DataFra
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def sum_by(df: DataFrame, *keys: str, weight: str, name: str) -> DataFrame:
-    """Sum of ``weight`` per key combination."""
-    return df.groupBy(*keys).agg(F.sum(weight).alias(name))
-
-
 def mean_and_count(
     df: DataFrame,
     key: str | Sequence[str],
@@ -29,15 +24,19 @@ def mean_and_count(
     scale: int = 3,
     mean_name: str = "average_distance",
     count_name: str = "incidents",
+    weight: str | None = None,
 ) -> DataFrame:
     """Mean of ``value`` rounded half up to ``scale`` places, and the row count, per key.
 
-    The mean is taken over unrounded values; NULL values are counted but not averaged.
+    The mean is taken over unrounded values; NULL values are counted but not averaged. ``weight`` names a column
+    saying how many rows each row stands for.
     """
     keys = [key] if isinstance(key, str) else list(key)
+    n = F.lit(1) if weight is None else F.col(weight)
+    known = F.sum(F.when(F.col(value).isNotNull(), n))
     return df.groupBy(*keys).agg(
-        F.round(F.avg(value), scale).alias(mean_name),
-        F.count(F.lit(1)).alias(count_name),
+        F.round(F.sum(F.col(value) * n) / known, scale).alias(mean_name),
+        F.sum(n).cast("bigint").alias(count_name),
     )
 
 
@@ -61,12 +60,6 @@ def top_k(df: DataFrame, orders: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*orders).limit(k)
 
 
-def bottom_k(df: DataFrame, measure: str, key: str, k: int, nulls_first: bool = True) -> DataFrame:
-    """The ``k`` smallest rows by ``measure``, ties by ascending ``key``; NULL measures first by default."""
-    order = F.asc_nulls_first(measure) if nulls_first else F.asc_nulls_last(measure)
-    return top_k(df, [order, F.asc(key)], k)
-
-
 def collect_sorted_set(df: DataFrame, key: str, col: str, name: str) -> DataFrame:
     """Per key, the ascending list of distinct non-NULL values of ``col`` (empty if none).
 

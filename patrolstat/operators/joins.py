@@ -9,25 +9,20 @@ and NULL never matches. The strategy decides only how Spark executes it:
     broadcast, and skewed partitions of a sort-merge join are split.
 ``broadcast``
     The lookup is replicated to every task, so the facts are never shuffled.
-    The lookup's row count is checked first (a bounded count, see
-    :func:`fits_rows`); beyond the bound the join falls back to a shuffled
+    The lookup's row count is checked first; beyond the bound the join falls back to a shuffled
     hash join instead of risking executor memory.
 ``merge``
     Sort-merge join: both sides are shuffled and sorted on the keys.
 ``shuffle_hash``
     Both sides are shuffled on the keys; each task builds a hash table of its
     share of the lookup.
-``replicate_nl``
-    Replicated nested loop (``CartesianProduct`` with the key condition);
-    only for inner joins. Its cost is the product of the two sides, so it
-    runs only when the lookup fits ``max_rows`` and falls back to a shuffled
-    hash join otherwise.
 ``repartition``
     Both sides are explicitly hash-partitioned on the keys into ``partitions``
     partitions, then joined partition by partition without a further shuffle.
     Each fact row also gets a salt derived from a hash of its columns, and the
     lookup is replicated once per salt value, so a hot key is spread over
-    ``salts`` tasks instead of landing in one.
+    ``salts`` tasks (by default as many as there are partitions) instead of
+    landing in one.
 """
 
 from __future__ import annotations
@@ -36,9 +31,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-JOIN_STRATEGIES = ("auto", "broadcast", "merge", "shuffle_hash", "replicate_nl", "repartition")
+JOIN_STRATEGIES = ("auto", "broadcast", "merge", "shuffle_hash", "repartition")
 
-# Default bound on the rows of a lookup that is broadcast or nested-looped.
+# Default bound on the rows of a lookup that is broadcast.
 DEFAULT_MAX_LOOKUP_ROWS = 2_000_000
 
 _SALT = "__join_salt"
@@ -47,14 +42,9 @@ _SALT = "__join_salt"
 def fits_rows(df: DataFrame, max_rows: int) -> bool:
     """True if ``df`` has at most ``max_rows`` rows.
 
-    Runs a bounded count: each task stops reading its partition after
-    ``max_rows + 1`` rows, and only the columns ``df`` needs are read. The
-    check therefore costs at most one pass over the lookup, no more than the
-    shuffled join that replaces the broadcast when the lookup is too large.
-    (Stopping across partitions needs an incremental ``take``, which would
-    ship up to ``max_rows`` rows to the driver.)
+    A plain count, which for a Parquet table reads the footers only.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def _pairs(on) -> list[tuple[str, str]]:
@@ -73,7 +63,7 @@ def enrich(
     strategy: str = "auto",
     max_rows: int = DEFAULT_MAX_LOOKUP_ROWS,
     partitions: int | None = None,
-    salts: int = 8,
+    salts: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` on equal keys with the given physical ``strategy``.
 
@@ -88,10 +78,8 @@ def enrich(
     pairs = _pairs(on)
     same_names = all(f == l for f, l in pairs)
 
-    if strategy in ("broadcast", "replicate_nl") and not fits_rows(lookup, max_rows):
+    if strategy == "broadcast" and not fits_rows(lookup, max_rows):
         strategy = "shuffle_hash"
-    if strategy == "replicate_nl" and how != "inner":
-        raise ValueError("the replicated nested loop applies to inner joins only")
 
     if strategy == "repartition":
         return _salted_copartition_join(facts, lookup, pairs, how, partitions, salts, same_names)
@@ -99,7 +87,7 @@ def enrich(
     right = lookup
     if strategy == "broadcast":
         right = F.broadcast(lookup)
-    elif strategy in ("merge", "shuffle_hash", "replicate_nl"):
+    elif strategy in ("merge", "shuffle_hash"):
         right = lookup.hint(strategy)
 
     if same_names:
@@ -119,6 +107,7 @@ def _condition(left: DataFrame, right: DataFrame, pairs) -> Column:
 def _salted_copartition_join(facts, lookup, pairs, how, partitions, salts, same_names):
     spark = facts.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = salts or n
     fact_keys = [f for f, _ in pairs]
     look_keys = [l for _, l in pairs]
     salted_facts = facts.withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts)))
@@ -133,13 +122,6 @@ def _salted_copartition_join(facts, lookup, pairs, how, partitions, salts, same_
     return joined.drop(_SALT)
 
 
-def repartition_by_key(df: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
-    """Place rows with equal keys in the same partition (a hash shuffle)."""
-    if partitions is None:
-        return df.repartition(*keys)
-    return df.repartition(partitions, *keys)
-
-
 def observed(lookup: DataFrame, facts: DataFrame, key: str | Sequence[str] | Mapping[str, str]) -> DataFrame:
     """Rows of ``lookup`` whose key occurs in ``facts`` (left semi join).
 

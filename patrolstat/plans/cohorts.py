@@ -25,12 +25,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from patrolstat.functions.codes import first_token
 from patrolstat.functions.dates import as_timestamp
 from patrolstat.functions.labels import decode_labels
 from patrolstat.operators.aggregates import top_k
 from patrolstat.operators.filters import known_descent, occurred_in_year
 from patrolstat.operators.joins import observed
+from patrolstat.plans.extracts import stored_year, write_year_store
 from patrolstat.plans.geocoding import (
     DUCK_CURRENCY,
     GEOCODE_FIRST_ZIP_SQL,
@@ -40,11 +40,7 @@ from patrolstat.plans.geocoding import (
 )
 from patrolstat.plans.profiles import DUCK_DATE_OCC, DUCK_DESCENT_LABEL
 from patrolstat.sources.tables import read_table
-
-# The nested-loop strategy compares every fact point with every lookup row,
-# so it runs only while the reduced lookup stays below this many rows.
-NESTED_LOOP_MAX_LOOKUP_ROWS = 100_000
-
+from patrolstat.sources.workspace import scratch_path
 
 
 def _top_order() -> list[Column]:
@@ -55,28 +51,15 @@ def _bottom_order() -> list[Column]:
     return [F.asc_nulls_first("income"), F.asc("zip"), F.asc("community")]
 
 
-def _reduced_geocode(geocode: DataFrame, income: DataFrame) -> DataFrame:
-    """Geocode rows whose main ZIP has an income row: the only ones that can reach a cohort."""
-    zips = income.select(F.col("zip").alias("__zip")).distinct()
-    keyed = geocode.withColumn("__zip", first_token(F.col("zip_raw")))
-    return keyed.join(zips, "__zip", "left_semi").drop("__zip")
-
-
 def zip_descent_counts(
     facts: DataFrame,
     geocode: DataFrame,
     strategy: str = "auto",
     keys: tuple[str, ...] = (),
-    income: DataFrame | None = None,
 ) -> DataFrame:
     """Fact rows per ``(keys..., zip, vict_descent)``, pairing each fact with every geocode row of its point."""
     counts = point_counts(facts.select(*keys, "vict_descent", "lat", "lon"), *keys, "vict_descent")
-    lookup, max_rows = geocode, None
-    if strategy == "replicate_nl":
-        if income is not None:
-            lookup = _reduced_geocode(geocode, income)
-        max_rows = NESTED_LOOP_MAX_LOOKUP_ROWS
-    pairs = zip_pairs(counts, lookup, strategy=strategy, max_rows=max_rows)
+    pairs = zip_pairs(counts, geocode, strategy=strategy)
     return pairs.groupBy(*keys, "zip", "vict_descent").agg(F.sum("n").alias("n"))
 
 
@@ -100,8 +83,9 @@ def income_cohort_profile(
     strategy gives the same rows.
     """
     facts = occurred_in_year(known_descent(incidents.select("date_occ", "vict_descent", "lat", "lon")), year)
-    zc = zip_descent_counts(facts, geocode, strategy, income=income)
-    candidates = observed(income_parsed(income), zc, "zip")
+    zc = zip_descent_counts(facts, geocode, strategy)
+    # Needing the count here too keeps both uses of the table equal, so that Spark reuses its exchange.
+    candidates = observed(income_parsed(income), zc.where("n > 0"), "zip")
     cohorts = (
         _tagged(top_k(candidates, _top_order(), k), "top")
         .unionByName(_tagged(top_k(candidates, _bottom_order(), k), "bottom"))
@@ -130,8 +114,8 @@ def income_cohort_profile_all_years(
         F.year(as_timestamp(incidents, "date_occ")).alias("year"), "vict_descent", "lat", "lon"
     )
     facts = dated.where(F.col("year").isNotNull())
-    zc = zip_descent_counts(facts, geocode, strategy, keys=("year",), income=income)
-    candidates = zc.select("year", "zip").distinct().join(income_parsed(income), "zip")
+    zc = zip_descent_counts(facts, geocode, strategy, keys=("year",))
+    candidates = zc.where("n > 0").select("year", "zip").distinct().join(income_parsed(income), "zip")
     cohorts = (
         _tagged(_per_year_first(candidates, _top_order(), k), "top", "year")
         .unionByName(_tagged(_per_year_first(candidates, _bottom_order(), k), "bottom", "year"))
@@ -166,8 +150,12 @@ def income_cohort_profile_shuffle_hash_job(spark: SparkSession, folder: str) ->
     return income_cohort_profile(*_tables(spark, folder), strategy="shuffle_hash")
 
 
-def income_cohort_profile_replicate_nl_job(spark: SparkSession, folder: str) -> DataFrame:
-    return income_cohort_profile(*_tables(spark, folder), strategy="replicate_nl")
+def income_cohort_profile_stored_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile of 2015 from a store kept by occurrence year, of which only that year is read."""
+    incidents, geocode, income = _tables(spark, folder)
+    store = scratch_path(spark, "incidents-by-year")
+    write_year_store(incidents, store)
+    return income_cohort_profile(stored_year(spark, store, 2015), geocode, income)
 
 
 def income_cohort_profile_all_years_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,7 +193,7 @@ GROUP BY c.cohort, fz.vict_descent
 INCOME_COHORT_PROFILE_BROADCAST_SQL = INCOME_COHORT_PROFILE_SQL
 INCOME_COHORT_PROFILE_MERGE_SQL = INCOME_COHORT_PROFILE_SQL
 INCOME_COHORT_PROFILE_SHUFFLE_HASH_SQL = INCOME_COHORT_PROFILE_SQL
-INCOME_COHORT_PROFILE_REPLICATE_NL_SQL = INCOME_COHORT_PROFILE_SQL
+INCOME_COHORT_PROFILE_STORED_SQL = INCOME_COHORT_PROFILE_SQL
 
 INCOME_COHORT_PROFILE_ALL_YEARS_SQL = f"""
 WITH fz AS (

@@ -70,14 +70,20 @@ def full_convert(incidents: DataFrame, path: str) -> DataFrame:
     return extract_year(incidents, path, year=None, files=None)
 
 
-def year_partitioned_store(incidents: DataFrame, path: str) -> DataFrame:
-    """Write typed incidents to ``path`` partitioned by occurrence year; return rows per written partition.
-
-    Rows with no date go to the NULL-year partition. Readers that filter on
-    ``year`` then read only the matching sub-folders.
-    """
+def write_year_store(incidents: DataFrame, path: str) -> None:
+    """Write typed incidents to ``path`` partitioned by occurrence year; rows with no date go to the NULL-year partition."""
     typed = with_occurrence_timestamp(incidents).withColumn("year", F.year("date_occ"))
     write_parquet(typed, path, mode="overwrite", partition_by=["year"])
+
+
+def stored_year(spark: SparkSession, path: str, year: int) -> DataFrame:
+    """The incidents of one year in the store at ``path``; no other year's folder is read."""
+    return read_parquet(spark, path).where(F.col("year") == year)
+
+
+def year_partitioned_store(incidents: DataFrame, path: str) -> DataFrame:
+    """Write the year store (:func:`write_year_store`) to ``path``; return rows per written partition."""
+    write_year_store(incidents, path)
     stored = read_parquet(incidents.sparkSession, path)
     return stored.groupBy(F.col("year").cast("int").alias("year")).agg(F.count(F.lit(1)).alias("rows"))
 

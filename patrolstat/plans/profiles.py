@@ -60,13 +60,11 @@ def weapon_prefix_incidents(incidents: DataFrame, prefix: str = "1") -> DataFram
 def parse_failure_counts(incidents: DataFrame) -> DataFrame:
     """One row: total rows and how many fail each parse or validity rule, and repeated rows.
 
-    Computed in one shuffle. Rows are first grouped on all their columns
-    (partial aggregation merges repeats before the exchange); each group then
-    contributes its size to every rule it fails, since all the rules are
-    functions of the row. Repeated rows are the group sizes minus one.
+    Computed in one shuffle, which carries a digest of each row and the rules
+    it fails in place of its columns. Each group of equal rows contributes its
+    size to every rule that it fails. Repeated rows are the group sizes minus one.
     """
-    n = F.col("__rows")
-    groups = incidents.groupBy(*incidents.columns).agg(F.count(F.lit(1)).alias("__rows"))
+    n = F.col("rows")
     ts = as_timestamp(incidents, "date_occ")
     lat, lon = F.col("lat"), F.col("lon")
     rules = {
@@ -76,9 +74,13 @@ def parse_failure_counts(incidents: DataFrame) -> DataFrame:
         "bad_coordinates": lat.isNull() | lon.isNull() | (lat == 0) | (lon == 0),
         "unknown_descent": F.col("vict_descent").isNull() | (F.col("vict_descent") == "X"),
     }
+    # Only columns that hold a value are named in the JSON text, so rows that differ in which one is NULL stay apart.
+    digest = F.sha2(F.to_json(F.struct(*incidents.columns)), 256).alias("digest")
+    judged = incidents.select(digest, *(rule.alias(name) for name, rule in rules.items()))
+    groups = judged.groupBy("digest", *rules).agg(F.count(F.lit(1)).alias("rows"))
     return groups.agg(
         F.sum(n).cast("bigint").alias("total_rows"),
-        *[F.coalesce(F.sum(F.when(rule, n)), F.lit(0)).cast("bigint").alias(name) for name, rule in rules.items()],
+        *[F.coalesce(F.sum(F.when(F.col(name), n)), F.lit(0)).cast("bigint").alias(name) for name in rules],
         F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias("repeated_rows"),
     ).select(
         F.coalesce("total_rows", F.lit(0)).cast("bigint").alias("total_rows"),

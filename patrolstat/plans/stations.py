@@ -11,9 +11,9 @@ of five columns with the coordinate filters pushed into Parquet, a broadcast
 hash join against the station lookup (its size is checked first), the
 distance by a vectorised UDF over Arrow batches (or, with
 ``method="native"``, as built-in expressions inside whole-stage codegen),
-then a partial aggregate per division. The only shuffle carries one partial row per
-division per task; the fact table itself is never shuffled, so a hot area
-costs nothing extra.
+then a partial aggregate per division. Incidents are first counted per point,
+so that the distance of a busy address is solved once, and a hot area or
+address sends one row per point and task through the shuffle.
 """
 
 from __future__ import annotations
@@ -29,18 +29,16 @@ from patrolstat.functions.codes import integer_text
 from patrolstat.functions.dates import as_timestamp
 from patrolstat.functions.geodesic import WGS84_A_KM, WGS84_F, with_distance
 from patrolstat.functions.geodesic_udf import geodesic_km, geodesic_km_udf
-from patrolstat.operators.aggregates import mean_and_count
+from patrolstat.operators.aggregates import count_by, mean_and_count
 from patrolstat.operators.filters import valid_coordinates, weapon_prefix
-from patrolstat.operators.joins import enrich, fits_rows, union_tagged
-from patrolstat.operators.partitioning import spread
+from patrolstat.operators.joins import enrich, union_tagged
 from patrolstat.plans.profiles import DUCK_AREA_NO, DUCK_DATE_OCC
 from patrolstat.sources.tables import read_table
 
 STATION_COLUMNS = ["prec", "division", "y", "x"]
 
-# Largest station table replicated to every task at once by nearest_station;
-# a larger one is handled in several passes of at most about this many rows.
-NEAREST_MAX_STATIONS = 10_000
+# Stations that nearest_station compares with a batch of points at a time, which bounds a task's memory.
+STATION_BLOCK = 256
 
 
 def with_area_no(incidents: DataFrame) -> DataFrame:
@@ -87,19 +85,25 @@ def station_distances(
     method: str = DEFAULT_DISTANCE_METHOD,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Firearm incidents paired with their area's stations, with ``distance_km`` to each.
-
-    Except under the ``repartition`` strategy, which shuffles the facts
-    anyway, the facts are spread over all cores first (see
-    :func:`patrolstat.operators.partitioning.spread`).
-    """
-    facts = firearm_facts(incidents, prefix)
-    if strategy != "repartition":
-        facts = spread(facts)
-    pairs = station_pairs(facts, stations, strategy, partitions)
+    """Firearm incidents paired with their area's stations, with ``distance_km`` to each."""
+    pairs = station_pairs(firearm_facts(incidents, prefix), stations, strategy, partitions)
     return _distance(pairs, method)
 
 
+def _mean_distances(
+    facts: DataFrame,
+    stations: DataFrame,
+    *keys: str,
+    strategy: str = "auto",
+    method: str = DEFAULT_DISTANCE_METHOD,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Mean distance and number of pairs per (keys..., division), solving each point and station once."""
+    points = count_by(facts, *keys, "area_no", "lat", "lon", name="n")
+    dist = _distance(station_pairs(points, stations, strategy, partitions), method)
+    return mean_and_count(dist, [*keys, "division"], "distance_km", weight="n")
+
+
 def station_distance_report(
     incidents: DataFrame,
     stations: DataFrame,
@@ -116,8 +120,9 @@ def station_distance_report(
     points) or ``native`` (built-in expressions, which raise an error on nearly
     antipodal pairs). All give the same rows. Most pairs first.
     """
-    dist = station_distances(incidents, stations, prefix, strategy, method, partitions)
-    report = mean_and_count(dist, "division", "distance_km")
+    report = _mean_distances(
+        firearm_facts(incidents, prefix), stations, strategy=strategy, method=method, partitions=partitions
+    )
     return report.orderBy(F.desc("incidents"), F.asc("division"))
 
 
@@ -128,16 +133,14 @@ def distance_by_weapon_class(incidents: DataFrame, stations: DataFrame) -> DataF
             F.col("weapon_used_cd").isNotNull()
         )
     ).withColumn("weapon_class", F.substring(F.col("weapon_used_cd").cast("string"), 1, 1))
-    dist = _distance(station_pairs(spread(facts), stations))
-    return mean_and_count(dist, ["weapon_class", "division"], "distance_km")
+    return _mean_distances(facts, stations, "weapon_class")
 
 
 def station_distance_by_year(incidents: DataFrame, stations: DataFrame, prefix: str = "1") -> DataFrame:
     """The distance report per (occurrence year, division); unparseable dates form a NULL year."""
     facts = firearm_facts(incidents, prefix)
     facts = facts.withColumn("year", F.year(as_timestamp(facts, "date_occ")))
-    dist = _distance(station_pairs(spread(facts), stations))
-    return mean_and_count(dist, ["year", "division"], "distance_km").select(
+    return _mean_distances(facts, stations, "year").select(
         "year", "division", "average_distance", "incidents"
     )
 
@@ -161,7 +164,7 @@ def approx_median_distance_by_division(
 def incident_station_distance(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Every incident with valid coordinates, any weapon, paired with its area's stations, with the distance."""
     facts = with_area_no(valid_coordinates(incidents.select("dr_no", "area", "lat", "lon")))
-    dist = _distance(station_pairs(spread(facts), stations))
+    dist = _distance(station_pairs(facts, stations))
     return dist.select("dr_no", "prec", "division", "distance_km")
 
 
@@ -227,35 +230,35 @@ def _nearer(stations: pd.DataFrame, batches):
     """mapInPandas body: improve each row's running nearest station with the given stations.
 
     ``stations`` is sorted by division, so among equal distances the first
-    one seen has the smallest division text; a later chunk wins a tie only
-    with a smaller division. A station whose lower distance bound exceeds
+    one seen has the smallest division text. A station whose lower distance bound exceeds
     the row's best upper bound (or its best distance so far) can neither win
     nor tie, so its exact distance is computed only for the other rows.
     """
-    posts = list(stations.itertuples(index=False))
+    blocks = [list(stations[k : k + STATION_BLOCK].itertuples(index=False)) for k in range(0, len(stations), STATION_BLOCK)]
     for pdf in batches:
         lat = pdf["lat"].to_numpy("float64", na_value=np.nan)
         lon = pdf["lon"].to_numpy("float64", na_value=np.nan)
         best_km = pdf["nearest_km"].to_numpy("float64", na_value=np.inf)
         best_div = pdf["nearest_division"].to_numpy(dtype=object)
         best_prec = pdf["nearest_prec"].astype("Float64").to_numpy("float64", na_value=np.nan)
-        angles = [_central_angle(lat, lon, y, x) for _, _, y, x in posts]
-        bound = best_km.copy()
-        for theta in angles:
-            bound = np.fmin(bound, _R_HIGH_KM * theta)
-        for (prec, division, y, x), theta in zip(posts, angles):
-            candidate = _R_LOW_KM * theta - _SLACK_KM <= bound
-            d = np.full(lat.shape, np.nan)
-            if candidate.any():
-                n = int(candidate.sum())
-                d[candidate] = geodesic_km(lat[candidate], lon[candidate], np.full(n, y), np.full(n, x))
-            tie = d == best_km
-            if tie.any():
-                tie &= np.array([b is None or division < b for b in best_div], dtype=bool)
-            better = (d < best_km) | tie
-            best_km = np.where(better, d, best_km)
-            best_div = np.where(better, division, best_div)
-            best_prec = np.where(better, np.nan if prec is None or pd.isna(prec) else float(prec), best_prec)
+        for posts in blocks:
+            angles = [_central_angle(lat, lon, y, x) for _, _, y, x in posts]
+            bound = best_km.copy()
+            for theta in angles:
+                bound = np.fmin(bound, _R_HIGH_KM * theta)
+            for (prec, division, y, x), theta in zip(posts, angles):
+                candidate = _R_LOW_KM * theta - _SLACK_KM <= bound
+                d = np.full(lat.shape, np.nan)
+                if candidate.any():
+                    n = int(candidate.sum())
+                    d[candidate] = geodesic_km(lat[candidate], lon[candidate], np.full(n, y), np.full(n, x))
+                tie = d == best_km
+                if tie.any():
+                    tie &= np.array([b is None or division < b for b in best_div], dtype=bool)
+                better = (d < best_km) | tie
+                best_km = np.where(better, d, best_km)
+                best_div = np.where(better, division, best_div)
+                best_prec = np.where(better, np.nan if prec is None or pd.isna(prec) else float(prec), best_prec)
         out = pdf.copy()
         out["nearest_km"] = pd.Series(best_km, index=pdf.index).where(np.isfinite(best_km), None)
         out["nearest_division"] = best_div
@@ -263,37 +266,27 @@ def _nearer(stations: pd.DataFrame, batches):
         yield out
 
 
-def nearest_station(incidents: DataFrame, stations: DataFrame, max_stations: int = NEAREST_MAX_STATIONS) -> DataFrame:
+def nearest_station(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """For each incident with valid coordinates: the nearest station row and whether it is of the own area.
 
-    The station table is a small lookup: after a bounded size check it is
-    sent to every task, and each Arrow batch of incidents is measured against
-    it with vectorised NumPy, keeping a running minimum, so no incident-station
-    pair is ever materialised as a row. A station table above
-    ``max_stations`` rows is split by hash into parts of about that size,
-    applied one after the other, each improving the running minimum.
+    The nearest station is found once for each distinct point. The station
+    table, one short row per station, goes to every task, which measures its
+    points against it block by block and keeps a running minimum, so no
+    point-station pair is ever a row. Incidents then look their point up.
     """
-    facts = with_area_no(valid_coordinates(incidents.select("dr_no", "area", "lat", "lon"))).select(
-        "dr_no",
-        "area_no",
+    facts = with_area_no(valid_coordinates(incidents.select("dr_no", "area", "lat", "lon")))
+    points = facts.select("lat", "lon").distinct().select(
         "lat",
         "lon",
         F.lit(None).cast("string").alias("nearest_division"),
         F.lit(None).cast("double").alias("nearest_km"),
         F.lit(None).cast("int").alias("nearest_prec"),
     )
-    facts = spread(facts)
     posts = stations.select(F.col("prec").cast("int").alias("prec"), "division", "y", "x")
-    if fits_rows(posts, max_stations):
-        parts = [posts]
-    else:
-        n = 2 * math.ceil(posts.count() / max_stations)
-        parts = [posts.where(F.pmod(F.xxhash64(*STATION_COLUMNS), F.lit(n)) == i) for i in range(n)]
-    for part in parts:
-        table = part.orderBy("division", "prec", "y", "x").toPandas()
-        facts = facts.mapInPandas(partial(_nearer, table), facts.schema)
+    table = posts.orderBy("division", "prec", "y", "x").toPandas()
+    nearest = points.mapInPandas(partial(_nearer, table), points.schema)
     own = F.coalesce(F.col("nearest_prec") == F.col("area_no"), F.lit(False))
-    return facts.select("dr_no", "nearest_division", "nearest_km", own.alias("own_area"))
+    return facts.join(nearest, ["lat", "lon"]).select("dr_no", "nearest_division", "nearest_km", own.alias("own_area"))
 
 
 # Jobs over the tables of a folder.
@@ -319,6 +312,10 @@ def station_distance_report_udf_job(spark: SparkSession, folder: str) -> DataFra
     return station_distance_report(*_tables(spark, folder), method="udf")
 
 
+def station_distance_report_native_job(spark: SparkSession, folder: str) -> DataFrame:
+    return station_distance_report(*_tables(spark, folder), method="native")
+
+
 def incident_station_distance_job(spark: SparkSession, folder: str) -> DataFrame:
     return incident_station_distance(*_tables(spark, folder))
 
@@ -433,6 +430,7 @@ FROM ({_DUCK_FIREARM_DISTANCES}) GROUP BY division
 
 STATION_DISTANCE_REPORT_BROADCAST_SQL = STATION_DISTANCE_REPORT_SQL
 STATION_DISTANCE_REPORT_REPARTITION_SQL = STATION_DISTANCE_REPORT_SQL
+STATION_DISTANCE_REPORT_NATIVE_SQL = STATION_DISTANCE_REPORT_SQL
 STATION_DISTANCE_REPORT_UDF_SQL = STATION_DISTANCE_REPORT_SQL
 
 STATION_DISTANCE_BY_YEAR_SQL = f"""

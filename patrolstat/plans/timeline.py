@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from patrolstat.functions.dates import as_timestamp, event_timestamp
+from patrolstat.functions.dates import as_timestamp, valid_hhmm
 from patrolstat.plans.profiles import DUCK_DATE_OCC
 from patrolstat.sources.tables import read_table
 
@@ -43,11 +43,12 @@ def hour_weekday_matrix(incidents: DataFrame) -> DataFrame:
 
     ``day_of_week`` runs from 1 (Sunday) to 7 (Saturday); ``hour`` from 0 to 23.
     Only cells with incidents appear.
+    The hour is the recorded one, also where a time zone skips it.
     """
-    at = event_timestamp(as_timestamp(incidents, "date_occ"), F.col("time_occ"))
-    timed = incidents.select(at.alias("at")).where(F.col("at").isNotNull())
+    day = as_timestamp(incidents, "date_occ")
+    timed = incidents.where(day.isNotNull() & valid_hhmm(F.col("time_occ")))
     return timed.groupBy(
-        F.dayofweek("at").alias("day_of_week"), F.hour("at").alias("hour")
+        F.dayofweek(day).alias("day_of_week"), F.floor(F.col("time_occ") / 100).cast("int").alias("hour")
     ).agg(F.count(F.lit(1)).alias("incidents"))
 
 

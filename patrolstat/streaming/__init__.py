@@ -7,6 +7,7 @@ and can be stopped and restarted without losing or repeating input.
 
 from patrolstat.streaming.reports import (
     incident_stream,
+    read_snapshot,
     stream_day_segment_counts,
     stream_monthly_counts,
     stream_peak_months,
@@ -17,6 +18,7 @@ from patrolstat.streaming.reports import (
 
 __all__ = [
     "incident_stream",
+    "read_snapshot",
     "stream_day_segment_counts",
     "stream_monthly_counts",
     "stream_peak_months",

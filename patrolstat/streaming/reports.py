@@ -3,16 +3,16 @@
 Sources and sinks:
 
 - The source is a folder that receives incident files (Parquet by default)
-  under the fixed incident schema. Files are taken oldest first, at most
-  ``files_per_trigger`` per micro-batch, and the checkpoint records which
+  under the fixed incident schema. Files are taken oldest first, all
+  that have arrived or ``files_per_trigger`` per micro-batch, and the checkpoint records which
   files have been read.
 - Row-level jobs (the year extract and the ZIP enrichment) append to a
   Parquet folder. The file sink commits each micro-batch to its metadata log
   together with the checkpoint, so every input row lands exactly once, also
   across a stop and restart; readers of the folder see only committed files.
 - Running reports keep their aggregate state in the checkpoint's state store
-  and, after every micro-batch, replace a Parquet snapshot of the complete
-  current report. The state holds one row per group (a month, a part of the
+  and, after every micro-batch, write a Parquet snapshot of the complete
+  current report; :func:`read_snapshot` reads the newest. The state holds one row per group (a month, a part of the
   day, a division), so it stays small however much input arrives. A late
   report of an old month still adds to that month: no watermark drops it.
 
@@ -45,7 +45,7 @@ _AVAILABLE_NOW = {"availableNow": True}
 def incident_stream(
     spark: SparkSession,
     inbox: str,
-    files_per_trigger: int | None = 1,
+    files_per_trigger: int | None = None,
     fmt: str = "parquet",
     schema: str = INCIDENT_SCHEMA,
 ) -> DataFrame:
@@ -75,10 +75,14 @@ def _snapshots(
     trigger: dict | None,
     finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Run the streaming aggregate ``report`` in complete mode, replacing a Parquet snapshot per micro-batch."""
+    """Run the streaming aggregate ``report`` in complete mode, writing each micro-batch's snapshot to a folder of its own.
+
+    A batch that is repeated after a crash replaces its own folder only, so the
+    snapshot that readers use (see :func:`read_snapshot`) is always complete.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (finish(batch) if finish else batch).write.mode("overwrite").parquet(sink)
+        (finish(batch) if finish else batch).write.mode("overwrite").parquet(f"{sink}/batch-{batch_id:012d}")
 
     return (
         report.writeStream.outputMode("complete")
@@ -89,6 +93,16 @@ def _snapshots(
     )
 
 
+def read_snapshot(spark: SparkSession, sink: str) -> DataFrame:
+    """The newest complete snapshot of a running report kept at ``sink``."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{sink}/batch-*/_SUCCESS")
+    found = marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(marker)
+    complete = sorted(status.getPath().getParent().toString() for status in found)
+    if not complete:
+        raise FileNotFoundError(f"no complete snapshot at {sink}")
+    return spark.read.parquet(complete[-1])
+
+
 def stream_year_extract(
     stream: DataFrame, sink: str, checkpoint: str, year: int = 2015, trigger: dict | None = None
 ) -> StreamingQuery:

@@ -36,10 +36,6 @@ def tables(spark):
 @pytest.mark.parametrize("strategy", JOIN_STRATEGIES)
 def test_strategies_give_the_same_rows(spark, tables, strategy, how):
     facts, lookup = tables
-    if strategy == "replicate_nl" and how == "left":
-        with pytest.raises(ValueError):
-            enrich(facts, lookup, {"area": "prec"}, how=how, strategy=strategy)
-        return
     out = enrich(facts, lookup, {"area": "prec"}, how=how, strategy=strategy, partitions=4, salts=3)
     got = out.select("fid", "area", "prec", "label").collect()
     assert as_multiset(got) == as_multiset(_brute(how))
