@@ -23,6 +23,7 @@ TRAINING_ROWS = 8_000
 HIDDEN, GATES = 16, 8
 STEPS, RATE, DECAY = 400, 0.02, 1e-4
 GRAM = 8
+GRAM_SLOTS = 1 << 12
 
 
 def passage_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -47,15 +48,16 @@ def passage_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     after[1:] = symbol[1:] & (letter | stop | comma)[:-1]
     alone = np.zeros(len(points), dtype=bool)
     alone[1:-1] = symbol[1:-1] & space[:-2] & space[2:]
-    # Distinct n-grams of each passage: few if words or sentences come again and again.
+    # Slots that the n-grams of each passage fill: few if words or sentences come again and again.
     grams = points[: len(points) - GRAM + 1].copy()
     for k in range(1, GRAM):
         grams *= np.uint32(0x01000193)
         grams += points[k : k + len(grams)]
-    owner = np.repeat(np.arange(len(begins), dtype=np.int64), np.diff(np.append(begins, len(points))))
-    keys = np.unique(owner[: len(grams) - begins[0]] << 32 | grams[begins[0] :])
-    distinct = np.bincount(keys >> 32, minlength=len(begins))
     size = np.diff(np.append(begins, len(points)))
+    owner = np.repeat(np.arange(len(begins), dtype=np.int64), size)[: len(grams) - begins[0]]
+    filled_slots = np.zeros((len(begins), GRAM_SLOTS), dtype=bool)
+    filled_slots[owner, (grams[begins[0] :] * np.uint32(0x9E3779B1)) >> np.uint32(20)] = True
+    distinct = filled_slots.sum(axis=1)
     words = np.maximum(1, total(word))
     filled = np.maximum(1, total(~space))
     return np.stack(
