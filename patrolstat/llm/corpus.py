@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from patrolstat.sources import scratch_path
 
 #: Characters that one chunk of texts holds, unless a single text is longer; bounds a task's arrays.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 1_000_000
 
 
 def text_chunks(texts: list[str], max_chars: int = CHUNK_CHARS) -> Iterator[tuple[int, int]]:
