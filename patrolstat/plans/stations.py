@@ -266,16 +266,14 @@ def _nearer(stations: pd.DataFrame, batches):
         yield out
 
 
-def nearest_station(incidents: DataFrame, stations: DataFrame) -> DataFrame:
-    """For each incident with valid coordinates: the nearest station row and whether it is of the own area.
+def with_nearest(points: DataFrame, stations: DataFrame) -> DataFrame:
+    """``points`` (``lat``, ``lon``) with the nearest station's division, distance in km and ``prec``.
 
-    The nearest station is found once for each distinct point. The station
-    table, one short row per station, goes to every task, which measures its
-    points against it block by block and keeps a running minimum, so no
-    point-station pair is ever a row. Incidents then look their point up.
+    The station table, one short row per station, goes to every task, which
+    measures its points against it block by block and keeps a running minimum,
+    so no point-station pair is ever a row.
     """
-    facts = with_area_no(valid_coordinates(incidents.select("dr_no", "area", "lat", "lon")))
-    points = facts.select("lat", "lon").distinct().select(
+    points = points.select(
         "lat",
         "lon",
         F.lit(None).cast("string").alias("nearest_division"),
@@ -284,11 +282,56 @@ def nearest_station(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     )
     posts = stations.select(F.col("prec").cast("int").alias("prec"), "division", "y", "x")
     table = posts.orderBy("division", "prec", "y", "x").toPandas()
-    nearest = points.mapInPandas(partial(_nearer, table), points.schema)
+    return points.mapInPandas(partial(_nearer, table), points.schema)
+
+
+def nearest_station(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+    """For each incident with valid coordinates: the nearest station row and whether it is of the own area.
+
+    The nearest station is found once for each distinct point
+    (:func:`with_nearest`). Incidents then look their point up.
+    """
+    facts = with_area_no(valid_coordinates(incidents.select("dr_no", "area", "lat", "lon")))
+    nearest = with_nearest(facts.select("lat", "lon").distinct(), stations)
     own = F.coalesce(F.col("nearest_prec") == F.col("area_no"), F.lit(False))
     return facts.join(nearest, ["lat", "lon"]).select("dr_no", "nearest_division", "nearest_km", own.alias("own_area"))
 
 
+def _saved(sites: pd.DataFrame, batches):
+    """mapInPandas body: what each site alone would save the points of a batch, whose nearest station is known.
+
+    Distances are solved only for points that may lie nearer to the site by the bounds above.
+    """
+    for pdf in batches:
+        lat, lon, km, n = (pdf[c].to_numpy("float64", na_value=np.nan) for c in ("lat", "lon", "nearest_km", "n"))
+        nearer, saved = np.zeros(len(sites), dtype="int64"), np.zeros(len(sites))
+        for k, (y, x) in enumerate(zip(sites["site_lat"], sites["site_lon"])):
+            near = _R_LOW_KM * _central_angle(lat, lon, y, x) - _SLACK_KM < km
+            if near.any():
+                gain = km[near] - geodesic_km(lat[near], lon[near], np.full(near.sum(), y), np.full(near.sum(), x))
+                nearer[k] = n[near][gain > 0].sum()
+                saved[k] = (n[near] * gain)[gain > 0].sum()
+        yield sites.assign(nearer_incidents=nearer, saved_km=saved)
+
+
+def station_site_ranking(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+    """What one more station in the middle of each reporting district's incidents would save, most first.
+
+    ``nearer_incidents`` of all districts would have the site as their nearest
+    station, and ``saved_km`` is how much nearer they would be in all. The sites, one
+    short row per district, go to every task, which adds up its points for each.
+    """
+    facts = count_by(valid_coordinates(incidents.select("rpt_dist_no", "lat", "lon")), "rpt_dist_no", "lat", "lon", name="n")
+    mean = lambda name: (F.sum(F.col(name) * F.col("n")) / F.sum("n")).alias(f"site_{name}")
+    sites = facts.groupBy("rpt_dist_no").agg(mean("lat"), mean("lon")).orderBy("rpt_dist_no").toPandas()
+    points = facts.groupBy("lat", "lon").agg(F.sum("n").alias("n"))
+    known = points.join(with_nearest(points, stations), ["lat", "lon"]).select("lat", "lon", "n", F.coalesce("nearest_km", F.lit(math.inf)).alias("nearest_km"))
+    schema = "rpt_dist_no int, site_lat double, site_lon double, nearer_incidents bigint, saved_km double"
+    gains = known.mapInPandas(partial(_saved, sites), schema).groupBy("rpt_dist_no", "site_lat", "site_lon")
+    ranking = gains.agg(F.sum("nearer_incidents").alias("nearer_incidents"), F.sum("saved_km").alias("saved_km"))
+    return ranking.orderBy(F.desc("saved_km"), "rpt_dist_no")
+
+
 # Jobs over the tables of a folder.
 
 
@@ -324,6 +367,10 @@ def nearest_station_job(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_station(*_tables(spark, folder))
 
 
+def station_site_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
+    return station_site_ranking(*_tables(spark, folder))
+
+
 def distance_by_weapon_class_job(spark: SparkSession, folder: str) -> DataFrame:
     return distance_by_weapon_class(*_tables(spark, folder))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -35,3 +35,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path ``<checkpoint dir>/<name>-<unique id>`` that does not exist yet."""
     root = _checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex}"
+
+
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh scratch folder and read back, so that later steps don't repeat its work."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -12,6 +12,7 @@ from patrolstat.streaming.reports import (
     stream_monthly_counts,
     stream_peak_months,
     stream_station_distance_report,
+    stream_surge_alerts,
     stream_year_extract,
     stream_zip_enrichment,
 )
@@ -23,6 +24,7 @@ __all__ = [
     "stream_monthly_counts",
     "stream_peak_months",
     "stream_station_distance_report",
+    "stream_surge_alerts",
     "stream_year_extract",
     "stream_zip_enrichment",
 ]

@@ -33,6 +33,7 @@ from patrolstat.functions.dates import in_year
 from patrolstat.operators.aggregates import count_by, mean_and_count, top_n_per_group
 from patrolstat.operators.filters import street_with_time
 from patrolstat.plans.extracts import with_occurrence_timestamp
+from patrolstat.plans.forecasts import reports_per_day, surge_alerts
 from patrolstat.plans.geocoding import incidents_with_zip
 from patrolstat.plans.months import with_calendar
 from patrolstat.plans.segments import with_day_segment
@@ -160,3 +161,12 @@ def stream_station_distance_report(
     """
     report = mean_and_count(station_distances(stream, stations, prefix), "division", "distance_km")
     return _snapshots(report, sink, checkpoint, trigger)
+
+
+def stream_surge_alerts(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep a snapshot of the days on which an area received unusually many reports at ``sink``.
+
+    The running state is the number of reports per area and day. Each snapshot
+    compares them anew, since a late report changes the baseline of later days.
+    """
+    return _snapshots(reports_per_day(stream), sink, checkpoint, trigger, finish=surge_alerts)
