@@ -45,7 +45,7 @@ WITH facts AS (
 ), counts AS (
     SELECT codes, COUNT(*) AS incidents, (SELECT COUNT(*) FROM facts) AS n FROM sets GROUP BY codes
 )
-SELECT s.codes, s.incidents, s.incidents / s.n / product(a.incidents / a.n) AS lift
+SELECT s.codes, s.incidents, s.incidents / s.n / list_reduce(list_sort(list(CAST(a.incidents AS DOUBLE))), lambda p, held: p * held / s.n, 1.0) AS lift
 FROM (SELECT *, unnest(codes) AS code FROM counts WHERE len(codes) > 1 AND 10000 * incidents >= n) s
 JOIN counts a ON len(a.codes) = 1 AND a.codes[1] = s.code
 GROUP BY s.codes, s.incidents, s.n

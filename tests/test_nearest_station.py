@@ -6,7 +6,7 @@ The points are made up for the test."""
 import numpy as np
 
 from patrolstat.functions.geodesic_udf import geodesic_km
-from patrolstat.plans.stations import nearest_station
+from patrolstat.plans.stations import nearest_station, station_site_ranking
 
 
 def test_matches_brute_force(spark):
@@ -37,3 +37,24 @@ def test_matches_brute_force(spark):
         assert km == best
         assert division == winners[0]
         assert own == (divisions.index(division) == i % m)
+
+
+def test_site_ranking_matches_brute_force(spark):
+    rng = np.random.default_rng(4)
+    n = 400
+    lat, lon = 34 + rng.uniform(0, 0.3, n).round(3), -118.4 + rng.uniform(0, 0.3, n).round(3)
+    district = rng.integers(0, 12, n)
+    posts = [(34.05, -118.35), (34.2, -118.2), (34.2, -118.2)]
+    stations = spark.createDataFrame([(None, f"D{i}", *post) for i, post in enumerate(posts)], "prec int, division string, y double, x double")
+    rows = [(int(d), float(a), float(b)) for d, a, b in zip(district, lat, lon)] + [(99, 0.0, 1.0), (99, None, None)]
+    got = station_site_ranking(spark.createDataFrame(rows, "rpt_dist_no int, lat double, lon double"), stations).collect()
+
+    present = np.min([geodesic_km(lat, lon, np.full(n, y), np.full(n, x)) for y, x in posts], axis=0)
+    assert sorted(row["rpt_dist_no"] for row in got) == sorted(set(district.tolist()))
+    assert [row["saved_km"] for row in got] == sorted((row["saved_km"] for row in got), reverse=True)
+    for row in got:
+        own = district == row["rpt_dist_no"]
+        assert np.allclose((row["site_lat"], row["site_lon"]), (lat[own].mean(), lon[own].mean()), rtol=1e-12)
+        gain = present - geodesic_km(lat, lon, np.full(n, row["site_lat"]), np.full(n, row["site_lon"]))
+        assert row["nearer_incidents"] == (gain > 0).sum()
+        assert np.isclose(row["saved_km"], gain[gain > 0].sum(), rtol=1e-9)
