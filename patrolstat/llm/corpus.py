@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: chunks of texts as code arrays, and intermediate tables."""
+"""Helpers shared by the corpus operators: chunks of texts as code arrays, and labelled samples."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patrolstat.sources import scratch_path
-
 #: Characters that one chunk of texts holds, unless a single text is longer; bounds a task's arrays.
 CHUNK_CHARS = 1_000_000
 
@@ -81,13 +79,6 @@ def id_remainder(doc_id: Column, divisor: int) -> Column:
     return F.crc32(doc_id.cast("string")) % divisor
 
 
-def materialise(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared scratch folder and read back, so that later steps don't repeat its work."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
     """``doc_id``, ``text``, ``label`` of at most ``rows`` labelled documents, chosen by a hash of the id."""
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())

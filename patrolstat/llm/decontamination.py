@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstat.llm.corpus import materialise, text_chunks, word_hashes
+from patrolstat.llm.corpus import text_chunks, word_hashes
 from patrolstat.sources import read_table
+from patrolstat.sources.workspace import materialise
 
 SEED_WORDS = 3
 #: A seed is rare if no more documents hold it than this many times the lower quartile over its item's seeds.
