@@ -1,9 +1,10 @@
 """Benchmark decontamination: documents that hold a test item, edited copies included.
 
-Word n-grams that are rare for their item join documents to items. A
+Shared word n-grams join documents to items, however common they are. A
 Smith-Waterman alignment of the words then scores how much of the item the
 document holds, so that replaced, added and lost words lower the score but don't
-hide the copy.
+hide the copy. Pairs that can't reach the score by their words alone aren't
+aligned.
 """
 
 from __future__ import annotations
@@ -21,8 +22,7 @@ from patrolstat.sources import read_table
 from patrolstat.sources.workspace import materialise
 
 SEED_WORDS = 3
-#: A seed is rare if no more documents hold it than this many times the lower quartile over its item's seeds.
-COMMON_FACTOR = 20
+#: Distinct n-grams that a document and an item must share; one if the item has no more.
 LEAST_SEEDS = 2
 #: Share of an item that must align: matched words, less half a word for each other, added or lost one.
 LEAST_SCORE = 0.5
@@ -98,27 +98,38 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
     return best[0] / max(1, len(item)), best[1], best[2]
 
 
+def may_reach(item: np.ndarray, text: np.ndarray, least_score: float) -> bool:
+    """Whether the item's words lie densely enough in the text for ``align`` to give ``least_score``; never wrongly false."""
+    # Each word of an aligned span adds 1 at most, and costs the penalty if the item doesn't have it.
+    sums = np.concatenate([[0.0], np.cumsum(np.where(np.isin(text, item), 1.0, -PENALTY))])
+    longest = int(len(item) * (1 + max(0.0, 1 - least_score) / PENALTY)) + 1
+    lowest = pd.Series(sums).rolling(longest + 1, min_periods=1).min().to_numpy()
+    return bool((sums - lowest).max() >= least_score * len(item) - 1e-6)
+
+
 def contaminated_documents(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """``doc_id``, ``item_id``, ``seeds``, ``score`` (0 to 1), ``first_word``, ``last_word`` for every item that a document holds.
 
     ``last_word`` is exclusive. Whole texts are searched. Rows without id or text, and items without words, have no
-    result; repeated rows of a document or an item give one result each; empty tables give none. A seed counts as
-    rare by comparison with its own item's others, so an item copied into very many documents is still found.
+    result; repeated rows of a document or an item give one result each; empty tables give none. ``seeds`` counts the
+    distinct n-grams in common. How many other documents hold them doesn't matter, so widely copied items and edited
+    copies of them are found.
     """
     items = items.select(F.col("item_id").cast("long"), F.col("text").alias("item_text")).where("item_id is not null and item_text is not null")
     items = items.dropDuplicates()
     seeds = materialise(_seeds(items.withColumnRenamed("item_text", "text"), "item_id").distinct(), "seeds")
     hits = materialise(_seeds(docs, "doc_id", seed_filter(seeds)), "seed-hits")
-    counts = seeds.join(hits.groupBy("seed").agg(F.count("*").alias("n")), "seed")
-    usual = counts.groupBy("item_id").agg(F.percentile_approx("n", 0.25).alias("usual"), F.count("*").alias("of"))
-    rare = counts.join(usual, "item_id").where(F.col("n") <= COMMON_FACTOR * F.col("usual")).select("item_id", "seed", "of")
-    pairs = hits.join(rare, "seed").groupBy("doc_id", "item_id").agg(F.count("*").alias("seeds"), F.first("of").alias("of"))
+    sizes = seeds.groupBy("item_id").agg(F.count("*").alias("of"))
+    pairs = hits.join(seeds, "seed").groupBy("doc_id", "item_id").agg(F.count("*").alias("seeds")).join(sizes, "item_id")
     pairs = materialise(pairs.where(F.col("seeds") >= F.least(F.lit(LEAST_SEEDS), "of")).drop("of"), "seed-pairs")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.to_pydict()
-            found = [align(word_hashes([item])[0], word_hashes([text])[0]) for item, text in zip(rows["item_text"], rows["text"])]
+            found = []
+            for item, text in zip(rows["item_text"], rows["text"]):
+                item, text = word_hashes([item])[0], word_hashes([text])[0]
+                found.append(align(item, text) if may_reach(item, text, least_score) else (None, None, None))
             yield pa.RecordBatch.from_pydict(
                 {name: rows[name] for name in ("doc_id", "item_id", "seeds")}
                 | {name: [row[k] for row in found] for k, name in enumerate(("score", "first_word", "last_word"))}

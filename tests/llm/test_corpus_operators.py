@@ -157,6 +157,23 @@ def test_edited_copies_of_items_are_found(spark, odd, empty):
     assert decontamination.contaminated_documents(odd, items.limit(0)).count() == 0
 
 
+def test_widely_spread_edited_copies_are_found_beside_an_exact_one(spark):
+    words = [f"word{k}" for k in range(40)]
+    edited = [f"other{k}" if k in (5, 14, 23, 32) else word for k, word in enumerate(words)]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    docs = documents(spark, [" ".join(words)] + [f"copy {k} " + " ".join(edited) for k in range(1000)] + ["word1 word2 word3 word4 and no more"])
+    found = {row.doc_id: row.score for row in decontamination.contaminated_documents(docs, items).collect()}
+    assert found == {0: 1.0} | {k: 0.85 for k in range(1, 1001)}
+
+
+def test_pairs_left_unaligned_could_not_reach_the_score():
+    rng = np.random.default_rng(2)
+    for _ in range(500):
+        item, text = (rng.integers(0, 12, rng.integers(1, n)).astype(np.uint64) for n in (12, 60))
+        for least in (0.3, 0.5, 0.9):
+            assert decontamination.may_reach(item, text, least) or decontamination.align(item, text)[0] < least
+
+
 def test_merkle_fingerprints_locate_edits(spark, odd, empty):
     lines = [f"Line {k} has a sentence of its own. And a second one, number {k}." for k in range(60)]
     other = [*lines[:30], "An edited line.", *lines[31:]]
