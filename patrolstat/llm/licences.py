@@ -1,8 +1,9 @@
 """Licences named or quoted in texts, by rules over known sentences.
 
-Texts are cut into sentences and normalised. Known licence sentences become
-identifiers, all others vanish, and ordered rules look for sequences of
-identifiers: longer, more telling sequences first, each taking its sentences away
+Texts are normalised, with marks where a sentence, a clause or a line may begin.
+Known licence sentences become identifiers wherever they stand between two marks,
+with any marks inside, so that wrapped and commented notices are read like plain
+ones. All else vanishes, and ordered rules look for sequences of identifiers: longer, more telling sequences first, each taking its sentences away
 from the later rules.
 """
 
@@ -67,15 +68,24 @@ RULES = (
 )
 #: Every known sentence holds one of these words; texts without any aren't cut up.
 TELLTALE = r"(?i)licen[sc]e|permission|warrant|redistribut|endorse|rights\s+reserved"
-SENTENCE_END = r"(?<=[.;:!?])\s+|\n\s*\n|\n(?=\s*[A-Z*#/-])"
+#: Where a known sentence may begin or end: after punctuation, at blank lines, and before lines with a capital or a comment sign.
+SENTENCE_END = r"""(?<=[.;:!?])\s+|\n\s*\n|\n(?=\s*[A-Z*#/%;!'"|<>-])"""
+#: Comment signs that are words.
+COMMENT_WORD = r"(?m)^[ \t]*(?:dnl|@?rem|REM)(?=\s)"
+MARK = "\x1e"
 
 
 def sentence_ids(text: Column, sentences: dict[str, str] = SENTENCES) -> Column:
-    """Identifiers of the known sentences in a text, in order."""
+    """Identifiers of the known sentences in a text, in order; of two that begin at one place, the longer."""
     known = F.create_map(*(F.lit(part) for name, wording in sentences.items() for part in (wording, name)))
-    plain = lambda sentence: F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
-    found = F.transform(F.split(text, SENTENCE_END, -1), lambda sentence: F.element_at(known, plain(sentence)))
-    return F.when(text.rlike(TELLTALE), F.array_compact(found)).otherwise(F.array().cast("array<string>"))
+    longest_first = sorted(sentences.values(), key=len, reverse=True)
+    wordings = "|".join(wording.replace(" ", f"[ {MARK}]") for wording in longest_first)
+    marked = F.regexp_replace(F.regexp_replace(text, COMMENT_WORD, "#"), SENTENCE_END, MARK)
+    plain = F.regexp_replace(F.lower(F.concat(F.lit(MARK), marked, F.lit(MARK))), f"[^a-z0-9{MARK}]+", " ")
+    plain = F.regexp_replace(plain, f" ?{MARK}[ {MARK}]*", MARK)
+    found = F.regexp_extract_all(plain, F.lit(f"(?<={MARK})(?:{wordings})(?={MARK})"), F.lit(0))
+    names = F.transform(found, lambda sentence: F.element_at(known, F.translate(sentence, MARK, " ")))
+    return F.when(text.rlike(TELLTALE), names).otherwise(F.array().cast("array<string>"))
 
 
 def matched_licences(ids: Column, rules: tuple[tuple[str, str], ...] = RULES) -> Column:
