@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pandas as pd
@@ -34,12 +35,17 @@ VOID = frozenset(["hr"])
 #: An opening tag of the first kind ends an open element of the second.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 BESIDE_TEXT = frozenset("head nav header footer aside form menu dialog button fieldset".split())
-BESIDE_ROLE = re.compile(
-    r"(?:^|[\s_\-\"'=])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|nav\w*|menu\w*|breadcrumbs?|foot\w*|head|header|masthead|"
-    r"side-?bar\w*|aside|widgets?|cookies?|consent|notices?|alert|popup|modal|comments?|replies|disqus|share|sharing|"
-    r"social\w*|related|recommended|newsletter|subscribe|login|signup|search|copyright|legal|skip)(?=$|[\s_\-\"'\d])",
-    re.IGNORECASE,
+ROLE = (
+    r"(?:ads?|advert[a-z]*|banner|promo[a-z]*|sponsor[a-z]*|nav[a-z]*|menu[a-z]*|breadcrumbs?|foot[a-z]*|head|header|masthead|"
+    r"side-?bar[a-z]*|aside|widgets?|cookies?|consent|notices?|alert|popup|modal|comments?|replies|disqus|share|sharing|"
+    r"social[a-z]*|related|recommended|newsletter|subscribe|login|signup|search|copyright|legal|skip)"
 )
+PLACE = r"(?:site|page|main|top|bottom|left|right|primary|secondary|global|area|list|box|bar|section|\d+)"
+#: A whole class, id or role made of role words and places; "has-sidebar" or "comments-open" tell of something else.
+BESIDE_ROLE = re.compile(rf"(?:{PLACE}[-_]+)*{ROLE}\d*(?:[-_]+(?:{ROLE}|{PLACE})\d*)*", re.IGNORECASE)
+#: Elements that hold the text whatever they are called.
+CONTENT = frozenset(["article", "main"])
+PAGE = frozenset(["html", "body"])
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=$|[\s=])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 PUNCTUATION = re.compile(r"[.,;:!?、。，]")
@@ -49,16 +55,57 @@ ARTICLE_WEIGHT = 20.0
 LEAST_SHARE = 0.05
 
 
-def text_blocks(html: str) -> list[tuple[str, float, str]]:
-    """The page's text blocks in order: tag path, weight of the path's role, and clean text."""
-    blocks: list[tuple[str, float, str]] = []
-    stack: list[tuple[str, str, float]] = [("", "", 1.0)]
+@dataclass(slots=True)
+class Element:
+    """An open or closed block element; ``wraps`` marks those around the page's leading articles."""
+
+    name: str
+    path: str
+    parent: Element | None = None
+    beside: bool = False
+    hidden: bool = False
+    article: Element | None = None
+    length: int = 0
+    wraps: bool = False
+    weight: float = 1.0
+
+
+def weigh(elements: list[Element]) -> None:
+    """Sets the weight of each element (parents first): 0 beside the text, more inside articles.
+
+    An element around the main part or the longest article, or around one that shares that article's path, is no part
+    beside the text, whatever its name.
+    """
+    articles = [e for e in elements if e.name == "article"]
+    leading = max(articles, key=lambda e: e.length).path if articles else None
+    for element in elements:
+        if element.name == "main" or element.name == "article" and element.path == leading:
+            around = element.parent
+            while around and not around.wraps:
+                around.wraps = True
+                around = around.parent
+    for element in elements[1:]:
+        outer = element.parent.weight
+        beside = element.beside and not element.wraps and not (element.name == "header" and outer > 1)
+        if element.hidden or beside or not outer:
+            element.weight = 0.0
+        else:
+            element.weight = ARTICLE_WEIGHT if element.name in CONTENT else outer
+
+
+def text_blocks(html: str) -> list[tuple[Element, str]]:
+    """The page's text blocks in order: the weighed element around each, and its clean text."""
+    blocks: list[tuple[Element, str]] = []
+    stack = [Element("", "")]
+    elements = stack.copy()
     pieces: list[str] = []
 
     def flush() -> None:
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            blocks.append((stack[-1][1], stack[-1][2], text))
+            blocks.append((stack[-1], text))
+            if stack[-1].article:
+                stack[-1].article.length += len(text)
         pieces.clear()
 
     at = 0
@@ -72,22 +119,24 @@ def text_blocks(html: str) -> list[tuple[str, float, str]]:
             continue
         flush()
         if tag[2]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name), 0)
+            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].name == name), 0)
             del stack[depth or len(stack) :]
             continue
         if name in VOID:
             continue
-        if stack[-1][0] == "p" or stack[-1][0] in CLOSED_BY.get(name, ()):
+        if stack[-1].name == "p" or stack[-1].name in CLOSED_BY.get(name, ()):
             stack.pop()
-        naming = " ".join(NAMING.findall(tag[4])) if tag[4] else ""
-        weight = stack[-1][2]
-        if name in BESIDE_TEXT and not (name == "header" and weight > 1) or naming and BESIDE_ROLE.search(naming) or tag[4] and HIDDEN.search(tag[4]):
-            weight = 0.0
-        elif name in ("article", "main") and weight:
-            weight = ARTICLE_WEIGHT
-        stack.append((name, f"{stack[-1][1]}/{name}{re.sub('[^a-z]+', '.', naming.lower())}", weight))
+        names = NAMING.findall(tag[4]) if tag[4] else []
+        roles = [role for value in names for role in value.strip("\"'").split()] if name not in CONTENT | PAGE else []
+        element = Element(name, f"{stack[-1].path}/{name}{re.sub('[^a-z]+', '.', ' '.join(names).lower())}", stack[-1])
+        element.beside = name in BESIDE_TEXT or any(map(BESIDE_ROLE.fullmatch, roles))
+        element.hidden = bool(tag[4] and HIDDEN.search(tag[4]))
+        element.article = element if name == "article" else stack[-1].article
+        stack.append(element)
+        elements.append(element)
     pieces.append(html[at:])
     flush()
+    weigh(elements)
     return blocks
 
 
@@ -95,8 +144,9 @@ def main_text(html: str | None) -> str:
     """The blocks of the page's content paths, joined by blank lines; empty if there is none."""
     blocks = text_blocks(html or "")
     paths: dict[str, list[float]] = {}
-    for path, weight, text in blocks:
-        total = paths.setdefault(path, [weight, 0, 0, 0])
+    for element, text in blocks:
+        total = paths.setdefault(element.path, [element.weight, 0, 0, 0])
+        total[0] = max(total[0], element.weight)
         total[1] += 1
         total[2] += len(text)
         total[3] += len(PUNCTUATION.findall(text))
@@ -108,7 +158,7 @@ def main_text(html: str | None) -> str:
         scores.append(weight * length * (1 + marks))
     least = LEAST_SHARE * max(scores, default=0)
     kept = {path for path, score in zip(paths, scores) if score > 0 and score >= least}
-    return "\n\n".join(text for path, _, text in blocks if path in kept)
+    return "\n\n".join(text for element, text in blocks if element.weight and element.path in kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
