@@ -2,8 +2,9 @@
 
 Text nodes that share a root-to-leaf tag path tend to play the same part on a
 page. For every path the text length and the punctuation per node are added up,
-smoothed over neighbouring paths in page order, fused into one score, and paths
-that score well against the page's best one are kept.
+smoothed over neighbouring paths in page order, and fused into one score. Paths
+that score well against the page's best one show where the content is; all of that
+part of the page is kept, short lists, headings and tables included.
 """
 
 from __future__ import annotations
@@ -46,6 +47,11 @@ BESIDE_ROLE = re.compile(rf"(?:{PLACE}[-_]+)*{ROLE}\d*(?:[-_]+(?:{ROLE}|{PLACE})
 #: Elements that hold the text whatever they are called.
 CONTENT = frozenset(["article", "main"])
 PAGE = frozenset(["html", "body"])
+#: Elements that belong to the text around them; all others group what they hold.
+TEXTUAL = frozenset(
+    "p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd table caption colgroup thead tbody tfoot tr td th blockquote pre figure "
+    "figcaption details summary address center".split()
+)
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=$|[\s=])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 PUNCTUATION = re.compile(r"[.,;:!?、。，]")
@@ -57,7 +63,11 @@ LEAST_SHARE = 0.05
 
 @dataclass(slots=True)
 class Element:
-    """An open or closed block element; ``wraps`` marks those around the page's leading articles."""
+    """An open or closed block element; ``group`` is the path of the part of the page that it belongs to.
+
+    That is the outermost article or main element around it, or else the nearest element that groups others.
+    ``wraps`` marks elements around the page's leading articles.
+    """
 
     name: str
     path: str
@@ -65,6 +75,8 @@ class Element:
     beside: bool = False
     hidden: bool = False
     article: Element | None = None
+    group: str = ""
+    content: bool = False
     length: int = 0
     wraps: bool = False
     weight: float = 1.0
@@ -131,6 +143,8 @@ def text_blocks(html: str) -> list[tuple[Element, str]]:
         element = Element(name, f"{stack[-1].path}/{name}{re.sub('[^a-z]+', '.', ' '.join(names).lower())}", stack[-1])
         element.beside = name in BESIDE_TEXT or any(map(BESIDE_ROLE.fullmatch, roles))
         element.hidden = bool(tag[4] and HIDDEN.search(tag[4]))
+        element.content = stack[-1].content or name in CONTENT
+        element.group = stack[-1].group if stack[-1].content or name in TEXTUAL else element.path
         element.article = element if name == "article" else stack[-1].article
         stack.append(element)
         elements.append(element)
@@ -141,7 +155,7 @@ def text_blocks(html: str) -> list[tuple[Element, str]]:
 
 
 def main_text(html: str | None) -> str:
-    """The blocks of the page's content paths, joined by blank lines; empty if there is none."""
+    """The blocks of the page's content parts, joined by blank lines; empty if there is none."""
     blocks = text_blocks(html or "")
     paths: dict[str, list[float]] = {}
     for element, text in blocks:
@@ -157,8 +171,23 @@ def main_text(html: str | None) -> str:
         length, marks = (sum(r[i] for r in near) / max(1, len(near)) for i in (1, 2))
         scores.append(weight * length * (1 + marks))
     least = LEAST_SHARE * max(scores, default=0)
-    kept = {path for path, score in zip(paths, scores) if score > 0 and score >= least}
-    return "\n\n".join(text for element, text in blocks if element.weight and element.path in kept)
+    telling = {path for path, score in zip(paths, scores) if score > 0 and score >= least}
+    groups = {element.group: element for element, _ in blocks}
+    content = {element.group for element, _ in blocks if element.weight and element.path in telling}
+    # Groups inside a content group belong to it, unless that is the whole page.
+    inside: dict[str, bool] = {"": False}
+    for group, element in groups.items():
+        around = []
+        while element.path not in inside:
+            around.append(element)
+            element = element.parent
+        found = inside[element.path]
+        for element in reversed(around):
+            found = found or element.path in content and element.name not in PAGE
+            inside[element.path] = found
+        if inside.get(group):
+            content.add(group)
+    return "\n\n".join(text for element, text in blocks if element.weight and element.group in content)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

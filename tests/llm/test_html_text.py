@@ -25,3 +25,20 @@ TEXT = f"A headline\n\n{FIRST}"
 )
 def test_role_words_hide_only_parts_beside_the_text(page):
     assert main_text(page) == TEXT
+
+
+LONG = " ".join([FIRST] * 12)
+PARTS = f"""<h2>What to take</h2><ul><li>Two apples</li><li>A map</li></ul><p>{LONG}</p><p>{LONG}</p>
+<table><tr><th>Day</th><th>Km</th></tr><tr><td>1</td><td>12</td></tr></table><p>{LONG}</p><div class="box"><ol><li>Go</li></ol></div>"""
+WHOLE = "\n\n".join(["What to take", "Two apples", "A map", LONG, LONG, "Day", "Km", "1", "12", LONG, "Go"])
+
+
+@pytest.mark.parametrize("element", ["article", "main", "div", 'div class="story"', "section"])
+def test_lists_and_tables_between_long_paragraphs_stay(element):
+    beside = '<nav><a href="/">Home</a></nav><div class="tools"><ul><li>Print</li><li>Send</li></ul></div>'
+    page = f"<body>{beside}<{element}>{PARTS}</{element.split()[0]}><footer>End.</footer></body>"
+    assert main_text(page) == WHOLE
+
+
+def test_lists_and_tables_of_a_bare_page_stay():
+    assert main_text(f"<body>{PARTS.split('<div')[0]}</body>") == WHOLE.removesuffix("\n\nGo")
