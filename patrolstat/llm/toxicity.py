@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -29,11 +30,12 @@ OTHER_LETTER = 63
 LEET = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 #: Logarithm of the chance that the channel changes a letter, for each changed one.
 CHANGE_COST = -1.0
-SYMBOLS = re.escape("".join(LEET))
+SIGNS = re.escape("".join(c for c in LEET if not c.isdigit()))
+CHARACTER = rf"(?:[^\W_]|[{SIGNS}])"
+#: Single characters in a row with one separator, words with a digit or sign anywhere, and words with a letter three times in a row.
 DISGUISED = re.compile(
-    rf"(?<![^\W_])(?P<spaced>[^\W\d_](?:([ .\-_*])[^\W\d_])(?:\2[^\W\d_]){{2,}})(?![^\W_])"
-    rf"|(?P<word>[^\W\d_{SYMBOLS}][^\W_]*(?:[{SYMBOLS}]+[^\W_]+)+|[{SYMBOLS}][^\W\d_]{{2,}}[^\W_]*(?:[{SYMBOLS}]+[^\W_]+)*"
-    rf"|[^\W\d_]*(?P<run>[^\W\d_])(?P=run){{2,}}[^\W\d_]*)"
+    rf"(?<![^\W_])(?<![{SIGNS}])(?:(?P<spaced>{CHARACTER}([ .\-_*]){CHARACTER}(?:\2{CHARACTER})+)(?!{CHARACTER})"
+    rf"|(?P<word>[^\W\d_]*+[\d{SIGNS}]{CHARACTER}*+|[^\W\d_]*(?P<run>[^\W\d_])(?P=run){{2,}}[^\W\d_]*))"
 )
 
 #: Lengths of the word beginnings that are weighed; the last may be the space after the word.
@@ -79,14 +81,17 @@ def letter_model(docs: DataFrame) -> np.ndarray:
 def restore_word(word: str, model: np.ndarray) -> str:
     """The likeliest clean reading of a disguised word."""
     lattice = []
-    for run in re.finditer(r"(.)\1*", word, re.DOTALL):
-        character, n = run[1], len(run[0])
-        if character in LEET:
-            lattice += [[(letter, CHANGE_COST) for letter in LEET[character]]] * n
-        elif n > 2:
-            lattice.append([(character, 0.0), (character * 2, 0.0)])
-        else:
-            lattice.append([(character * n, 0.0)])
+    body = word.rstrip("!") or word
+    # Characters that stand for one and the same letter make a run, whether changed or not.
+    for _, run in groupby(body, lambda c: LEET[c] if len(LEET.get(c, "")) == 1 else c):
+        run = list(run)
+        readings = [[(letter, CHANGE_COST) for letter in LEET[c]] if c in LEET else [(c, 0.0)] for c in run]
+        if len(run) > 2:
+            cheapest = max(readings, key=lambda r: r[0][1])
+            readings = [[(letter * n, cost) for letter, cost in cheapest for n in (1, 2)]]
+        lattice += readings
+    if len(body) < len(word):
+        lattice.append([("i", CHANGE_COST), (" ", 0.0)])  # an exclamation mark may be just that
     codes = letter_codes()
     paths = {(0, 0): (0.0, "")}
     for readings in [*lattice, [(" ", 0.0)]]:
@@ -108,26 +113,26 @@ def restore_text(text: str, model: np.ndarray) -> str:
     """A lower-case text with its disguised words restored."""
 
     def clean(found: re.Match) -> str:
-        if found["spaced"]:
-            return restore_word("".join(found["spaced"][::2]), model)
-        return restore_word(found["word"], model)
+        word = found["spaced"][::2] if found["spaced"] else found["word"]
+        return restore_word(word, model) if any(map(str.isalpha, word)) else found[0]
 
     return DISGUISED.sub(clean, text)
 
 
 def may_be_disguised(codes: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Marks where a symbol stands inside or before a word, a letter comes three times, or letters stand alone in a row."""
+    """Marks where a digit or sign touches a letter, a letter comes three times, or three characters stand alone in a row."""
     letter = codes > 0
-    leet = np.zeros(128, dtype=bool)
-    leet[[ord(c) for c in LEET]] = True
-    symbol = leet[np.minimum(points, 127)] & (points < 128)
+    other = np.zeros(128, dtype=bool)
+    other[[ord(c) for c in {*LEET, *"0123456789"}]] = True
+    other = other[np.minimum(points, 127)] & (points < 128)
     marks = np.zeros(len(codes), dtype=bool)
-    marks[2:] = symbol[:-2] & letter[1:-1] & (letter[2:] | symbol[2:])
+    marks[1:] = letter[1:] & other[:-1] | other[1:] & letter[:-1]
     marks[2:] |= letter[:-2] & (codes[2:] == codes[1:-1]) & (codes[1:-1] == codes[:-2])
-    alone = letter.copy()
-    alone[1:] &= ~letter[:-1]
-    alone[:-1] &= ~letter[1:]
-    marks[6:] |= alone[6:] & alone[4:-2] & alone[2:-4] & alone[:-6]
+    inside = letter | other
+    alone = inside.copy()
+    alone[1:] &= ~inside[:-1]
+    alone[:-1] &= ~inside[1:]
+    marks[4:] |= alone[4:] & alone[2:-2] & alone[:-4]
     return marks
 
 
