@@ -12,24 +12,28 @@ of its length.
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patrolstat.llm.corpus import text_chunks
+from patrolstat.llm.packing import byte_characters
 from patrolstat.sources import read_table
 from patrolstat.sources.workspace import materialise
 
 END_ID = 0
 SEQUENCE_LENGTH = 2048
-#: Characters of words whose ids a worker remembers.
-REMEMBERED_CHARS = 5_000_000
+#: Characters of texts whose distinct words are encoded together.
+ENCODED_CHARS = 4_000_000
 #: Bits for the number of a piece among those of its length, in a search key of both.
 NUMBER_BITS = 40
 
@@ -40,45 +44,75 @@ PIECES_SCHEMA = "doc_id long, piece long, start long, length long, ids_crc32 lon
 
 
 class WordEncoder:
-    """Token ids for a tokenizer that never joins characters across blanks; ids of words seen before are looked up."""
+    """Token ids for a word-level BPE ``tokenizer.json`` that lower-cases and marks word ends.
+
+    Such a tokenizer never joins characters across blanks, so each distinct word of a chunk is encoded once. An ``A``
+    stands for the end of a word and a ``B`` for a blank, since lower-cased text has none left. Marked so, words merge by
+    rank as in byte-level BPE.
+    """
 
     def __init__(self, tokenizer_file: str):
+        import regex
+        import tiktoken
         from tokenizers import Tokenizer
 
+        with open(tokenizer_file, encoding="utf-8") as file:
+            spec = json.load(file)
+        self.special = [token["content"] for token in spec["added_tokens"]]
+        suffix, to_byte = spec["model"]["end_of_word_suffix"], byte_characters()
+        ranks = {}
+        for token, i in spec["model"]["vocab"].items():
+            if token not in self.special:
+                ends = token.endswith(suffix)
+                ranks[bytes(map(to_byte.__getitem__, token.removesuffix(suffix))) + b"A" * ends] = i
+        self.blank = ranks[b"B"]
+        self.encoder = tiktoken.Encoding("words", pat_str=r"[^AB\s]+A|B", mergeable_ranks=ranks, special_tokens={})
+        self.word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {}
-        self.chars = 0
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        if self.chars > REMEMBERED_CHARS:
-            self.known, self.chars = {}, 0
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*words).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        self.chars += sum(map(len, new))
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
-
 
-@cache
-def worker_encoder(tokenizer_file: str) -> WordEncoder:
-    """One encoder for all tasks that a Python worker runs, so that they share the words it remembers."""
-    return WordEncoder(tokenizer_file)
+    def word_ids(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words, none of which holds a blank, in one array, with each one's begin and number."""
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py() or ""
+        # The tokenizer lowers letters one by one; Python would give a sigma at the end of a word a form of its own.
+        marked = self.word.sub(r"\g<0>A", unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        ids = np.array(self.encoder.encode_ordinary(marked.replace(" ", "B") + "B"), dtype="<u4")
+        end = np.flatnonzero(ids == self.blank)
+        begin = np.concatenate([[0], end[:-1] + 1])
+        length = end - begin
+        # Strings of special tokens, and characters that Unicode may know by now but not yet for the tokenizer.
+        odd = self.special + [c for c in set(text) if unicodedata.category(c) == "Cn"]
+        if any(part in text for part in odd):
+            for i, word in enumerate(words.to_pylist()):
+                if any(part in word for part in odd):
+                    own = self.tokenizer.encode(word, add_special_tokens=False).ids
+                    begin[i], length[i] = len(ids), len(own)
+                    ids = np.append(ids, np.array(own, dtype="<u4"))
+        return ids, begin, length
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text as unsigned 32-bit numbers."""
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, type=pa.string()), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        ids, begin, length = self.word_ids(words.dictionary)
+        word = words.indices.to_numpy()
+        bounds = np.concatenate([[0], np.cumsum(length[word])])
+        ids = ids[np.repeat(begin[word] - bounds[:-1], length[word]) + np.arange(bounds[-1])]
+        return np.split(ids, bounds[split.offsets.to_numpy()[1:-1]])
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, sequence_length: int) -> DataFrame:
     """Every document's token ids and the end id in pieces of at most ``sequence_length``; ``nth`` numbers those of equal length in a task."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = worker_encoder(tokenizer_file), np.zeros(sequence_length + 1, dtype=np.int64)
-        end = np.array([END_ID], dtype="<u4").tobytes()
+        encoder, seen = WordEncoder(tokenizer_file), np.zeros(sequence_length + 1, dtype=np.int64)
+        end_id = np.array([END_ID], dtype="<u4").tobytes()
         for batch in batches:
-            for begin in range(0, batch.num_rows, 1000):
-                columns = batch.slice(begin, 1000).to_pydict()
+            doc_ids, parts = batch.column("doc_id").to_pylist(), batch.column("part").to_pylist()
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            for begin, end in text_chunks(texts, ENCODED_CHARS):
                 rows = {name: [] for name in PIECES.names}
-                for doc_id, part, ids in zip(columns["doc_id"], columns["part"], encoder.encode([text or "" for text in columns["text"]])):
-                    ids += end
+                for doc_id, part, own in zip(doc_ids[begin:end], parts[begin:end], encoder.encode(texts[begin:end])):
+                    ids = own.tobytes() + end_id
                     for piece, at in enumerate(range(0, len(ids), 4 * sequence_length)):
                         own = ids[at : at + 4 * sequence_length]
                         length = len(own) // 4

@@ -34,26 +34,33 @@ PIECES_SCHEMA = (
 )
 
 
+def byte_characters() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
+
+    Printable bytes are written as themselves, and the others, in order, as the characters from U+0100.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    other = [byte for byte in range(256) if byte not in printable]
+    return {chr(byte): byte for byte in printable} | {chr(256 + k): byte for k, byte in enumerate(other)}
+
+
 def load_encoder(tokenizer_file: str):
     """A tiktoken encoder with the vocabulary of a byte-level BPE ``tokenizer.json`` whose ids are merge ranks."""
     import tiktoken
 
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = json.load(file)
-    # Byte-level vocabularies write printable bytes as themselves and the others, in order, as the characters from U+0100.
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    other = [byte for byte in range(256) if byte not in printable]
-    to_byte = {chr(byte): byte for byte in printable} | {chr(256 + k): byte for k, byte in enumerate(other)}
-    special = {token["content"] for token in spec.get("added_tokens", [])}
+    to_byte = byte_characters()
+    special = {token["content"]: token["id"] for token in spec.get("added_tokens", [])}
     ranks = {bytes(map(to_byte.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Token ids of every document followed by the end id, with its place among its source's tokens in the same task.
 
-    ``ids`` are little-endian unsigned 32-bit numbers. A null text counts as empty; strings of special tokens are
-    ordinary text.
+    ``ids`` are little-endian unsigned 32-bit numbers. A null text counts as empty; the string of a special token in a
+    text becomes that token.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +69,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             columns = batch.to_pydict()
             for begin in range(0, batch.num_rows, 1000):
                 rows = {name: values[begin : begin + 1000] for name, values in columns.items()}
-                ids = [np.array([*encoder.encode_ordinary(text or ""), END_ID], dtype="<u4") for text in rows["text"]]
+                ids = [np.array([*encoder.encode(text or "", allowed_special="all"), END_ID], dtype="<u4") for text in rows["text"]]
                 before = []
                 for queue, part, own in zip(rows["source"], rows["part"], ids):
                     before.append(seen.get(queue, 0))
