@@ -37,7 +37,10 @@ def text_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         grams *= np.uint32(0x01000193)
         grams += letters[k : k + n]
     space = letters == 32
-    grams[space[1 : n + 1] | (space[:n] & space[2 : n + 2])] = 0
+    # A word of one letter has a gram of its own, whatever word follows.
+    lone = space[:n] & ~space[1 : n + 1] & space[2 : n + 2]
+    grams[lone] += np.uint32(32) - letters[GRAM - 1 : GRAM - 1 + n][lone]
+    grams[space[1 : n + 1]] = 0
     return grams, starts
 
 
@@ -86,7 +89,7 @@ class LanguageFilter:
             yield (mixed * np.uint32(factor)) >> np.uint32(32 - SLOTS_LOG2)
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """For each text the language with the most corrected hits and its share of all languages' hits."""
+        """For each text with a letter the language with the most corrected hits and its share of all languages' hits."""
         grams, starts = text_grams(texts)
         known = grams != 0
         found = None
@@ -99,7 +102,8 @@ class LanguageFilter:
         best = true.argmax(axis=0)
         total = true.sum(axis=0)
         share = np.where(total > 0, true.max(axis=0) / np.maximum(total, 1e-12), 0.0)
-        return [self.languages[k] if m else UNKNOWN for k, m in zip(best, n)], np.where(n > 0, share, 0.0)
+        lettered = np.fromiter((any(map(str.isalpha, text)) for text in texts), dtype=bool, count=len(texts))
+        return [self.languages[k] if m else UNKNOWN for k, m in zip(best, lettered)], np.where(lettered, share, 0.0)
 
 
 def fit(docs: DataFrame) -> LanguageFilter:
@@ -112,7 +116,7 @@ def predicted_language(languages: LanguageFilter, text: Column) -> Column:
     """A struct of ``lang_pred`` and ``score`` (0 to 1) for each text.
 
     A null text, one without letters, or any text when no language was learned, is ``und`` with score 0. Equal hits
-    go to the language that sorts first.
+    go to the language that sorts first, and so do texts whose letters no language knows.
     """
 
     @F.pandas_udf("lang_pred string, score double")

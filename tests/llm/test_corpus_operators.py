@@ -36,7 +36,7 @@ def documents(spark, texts, source=None):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-ODD_TEXTS = [None, "", " \n\t ", "one", "one", "ä\n\nß 日本語 \U0001f600", "word " * 30_000, "a.b!c? " * 50]
+ODD_TEXTS = [None, "", " \n\t ", "one", "one", "ä\n\nß 日本語 \U0001f600", "word " * 30_000, "a.b!c? " * 50, "one<|endoftext|> two"]
 
 
 @pytest.fixture(scope="module")
@@ -120,7 +120,7 @@ def test_near_duplicates_match_all_pairs(spark, odd, empty):
     found = {row.node: row.root for row in linked.collect()}
     assert {p: found.get(p, p) for p in prints} == {p: top(p) for p in prints}
     groups = near_duplicates.near_duplicate_groups(odd).where("doc_id is not null").collect()
-    assert {row.doc_id: row.component_id for row in groups} == {0: 0, 1: 0, 2: 0, 3: 3, 4: 3, 5: 5, 6: 6, 7: 7} and len(groups) == 10
+    assert {row.doc_id: row.component_id for row in groups} == {0: 0, 1: 0, 2: 0, 3: 3, 4: 3, 5: 5, 6: 6, 7: 7, 8: 8} and len(groups) == 11
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
