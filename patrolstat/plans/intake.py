@@ -65,8 +65,9 @@ def add_delivery(incidents: DataFrame, store: str, delivery: str) -> bool:
 
 def delivery_counts(spark: SparkSession, store: str, delivery: str) -> DataFrame:
     """Per year of the store: ``rows_added`` by ``delivery`` and ``rows_before``, those of all other deliveries."""
-    own = F.col("delivery").cast("string") == delivery
-    return read_parquet(spark, store).groupBy(F.col("year").cast("int").alias("year")).agg(
+    own = F.col("delivery") == delivery
+    # Given types keep folder names such as "007" from being read as numbers.
+    return spark.read.schema("year int, delivery string").parquet(store).groupBy("year").agg(
         F.count_if(~own).alias("rows_before"), F.count_if(own).alias("rows_added")
     )
 

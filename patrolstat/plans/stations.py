@@ -31,12 +31,16 @@ from patrolstat.functions.geodesic import WGS84_A_KM, WGS84_F, with_distance
 from patrolstat.functions.geodesic_udf import geodesic_km, geodesic_km_udf
 from patrolstat.operators.aggregates import count_by, mean_and_count
 from patrolstat.operators.filters import valid_coordinates, weapon_prefix
-from patrolstat.operators.joins import enrich, union_tagged
+from patrolstat.operators.joins import enrich, fits_rows, union_tagged
+from patrolstat.operators.proximity import nearest_label, targets_in_reach
 from patrolstat.plans.profiles import DUCK_AREA_NO, DUCK_DATE_OCC
 from patrolstat.sources.tables import read_table
+from patrolstat.sources.workspace import materialise
 
 STATION_COLUMNS = ["prec", "division", "y", "x"]
 
+# Stations that go to every task as a table.
+LOCAL_STATIONS = 10_000
 # Stations that nearest_station compares with a batch of points at a time, which bounds a task's memory.
 STATION_BLOCK = 256
 
@@ -269,10 +273,18 @@ def _nearer(stations: pd.DataFrame, batches):
 def with_nearest(points: DataFrame, stations: DataFrame) -> DataFrame:
     """``points`` (``lat``, ``lon``) with the nearest station's division, distance in km and ``prec``.
 
-    The station table, one short row per station, goes to every task, which
-    measures its points against it block by block and keeps a running minimum,
-    so no point-station pair is ever a row.
+    A station table of at most ``LOCAL_STATIONS`` short rows goes to every task,
+    which measures its points against it block by block and keeps a running
+    minimum, so no point-station pair is ever a row. Beyond that, points meet
+    the stations around them in a join.
     """
+    posts = stations.select(F.col("prec").cast("int").alias("prec"), "division", "y", "x")
+    if not fits_rows(posts, LOCAL_STATIONS):
+        label = F.struct("division", "prec").alias("label")
+        found = nearest_label(points, posts.select(F.col("y").alias("lat"), F.col("x").alias("lon"), label), slack_km=0.0)
+        return found.select(
+            "lat", "lon", F.col("label.division").alias("nearest_division"), F.col("km").alias("nearest_km"), F.col("label.prec").alias("nearest_prec")
+        )
     points = points.select(
         "lat",
         "lon",
@@ -280,7 +292,6 @@ def with_nearest(points: DataFrame, stations: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("nearest_km"),
         F.lit(None).cast("int").alias("nearest_prec"),
     )
-    posts = stations.select(F.col("prec").cast("int").alias("prec"), "division", "y", "x")
     table = posts.orderBy("division", "prec", "y", "x").toPandas()
     return points.mapInPandas(partial(_nearer, table), points.schema)
 
@@ -297,38 +308,25 @@ def nearest_station(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     return facts.join(nearest, ["lat", "lon"]).select("dr_no", "nearest_division", "nearest_km", own.alias("own_area"))
 
 
-def _saved(sites: pd.DataFrame, batches):
-    """mapInPandas body: what each site alone would save the points of a batch, whose nearest station is known.
-
-    Distances are solved only for points that may lie nearer to the site by the bounds above.
-    """
-    for pdf in batches:
-        lat, lon, km, n = (pdf[c].to_numpy("float64", na_value=np.nan) for c in ("lat", "lon", "nearest_km", "n"))
-        nearer, saved = np.zeros(len(sites), dtype="int64"), np.zeros(len(sites))
-        for k, (y, x) in enumerate(zip(sites["site_lat"], sites["site_lon"])):
-            near = _R_LOW_KM * _central_angle(lat, lon, y, x) - _SLACK_KM < km
-            if near.any():
-                gain = km[near] - geodesic_km(lat[near], lon[near], np.full(near.sum(), y), np.full(near.sum(), x))
-                nearer[k] = n[near][gain > 0].sum()
-                saved[k] = (n[near] * gain)[gain > 0].sum()
-        yield sites.assign(nearer_incidents=nearer, saved_km=saved)
-
-
 def station_site_ranking(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """What one more station in the middle of each reporting district's incidents would save, most first.
 
     ``nearer_incidents`` of all districts would have the site as their nearest
-    station, and ``saved_km`` is how much nearer they would be in all. The sites, one
-    short row per district, go to every task, which adds up its points for each.
+    station, and ``saved_km`` is how much nearer they would be in all. Points
+    meet only the sites that lie nearer than their present station.
     """
     facts = count_by(valid_coordinates(incidents.select("rpt_dist_no", "lat", "lon")), "rpt_dist_no", "lat", "lon", name="n")
-    mean = lambda name: (F.sum(F.col(name) * F.col("n")) / F.sum("n")).alias(f"site_{name}")
-    sites = facts.groupBy("rpt_dist_no").agg(mean("lat"), mean("lon")).orderBy("rpt_dist_no").toPandas()
+    mean = lambda name: (F.sum(F.col(name) * F.col("n")) / F.sum("n")).alias(name)
+    sites = materialise(facts.groupBy("rpt_dist_no").agg(mean("lat"), mean("lon")), "station-sites")
     points = facts.groupBy("lat", "lon").agg(F.sum("n").alias("n"))
-    known = points.join(with_nearest(points, stations), ["lat", "lon"]).select("lat", "lon", "n", F.coalesce("nearest_km", F.lit(math.inf)).alias("nearest_km"))
-    schema = "rpt_dist_no int, site_lat double, site_lon double, nearer_incidents bigint, saved_km double"
-    gains = known.mapInPandas(partial(_saved, sites), schema).groupBy("rpt_dist_no", "site_lat", "site_lon")
-    ranking = gains.agg(F.sum("nearer_incidents").alias("nearer_incidents"), F.sum("saved_km").alias("saved_km"))
+    reach = F.coalesce("nearest_km", F.lit(math.inf)).alias("reach_km")
+    known = points.join(with_nearest(points, stations), ["lat", "lon"]).select("lat", "lon", "n", reach)
+    gains = targets_in_reach(known, sites).groupBy("rpt_dist_no")
+    gains = gains.agg(F.sum("n").alias("nearer"), F.sum(F.col("n") * (F.col("reach_km") - F.col("km"))).alias("saved"))
+    ranking = sites.withColumnsRenamed({"lat": "site_lat", "lon": "site_lon"}).join(gains, "rpt_dist_no", "left").select(
+        "rpt_dist_no", "site_lat", "site_lon",
+        F.coalesce("nearer", F.lit(0)).alias("nearer_incidents"), F.coalesce("saved", F.lit(0.0)).alias("saved_km"),
+    )
     return ranking.orderBy(F.desc("saved_km"), "rpt_dist_no")
 
 

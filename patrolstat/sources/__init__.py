@@ -3,11 +3,12 @@
 from patrolstat.sources.tables import INCIDENT_COLUMNS, INCIDENT_SCHEMA, read_table, read_parquet
 from patrolstat.sources.csv import read_csv, read_incident_csv, read_station_list, write_csv
 from patrolstat.sources.parquet import write_parquet
-from patrolstat.sources.workspace import scratch_path
+from patrolstat.sources.workspace import drop_scratch, scratch_path
 
 __all__ = [
     "INCIDENT_COLUMNS",
     "INCIDENT_SCHEMA",
+    "drop_scratch",
     "read_csv",
     "read_incident_csv",
     "read_station_list",

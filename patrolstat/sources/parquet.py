@@ -14,6 +14,7 @@ def write_parquet(
     files: int | None = None,
     partition_by: Sequence[str] = (),
     sort_within: Sequence[str] = (),
+    row_group_bytes: int | None = None,
 ) -> None:
     """Write ``df`` as Parquet.
 
@@ -25,13 +26,17 @@ def write_parquet(
     ``partition_by`` writes one sub-folder per value (``year=2015/``), which
     later lets readers prune whole partitions. ``sort_within`` sorts each task's
     rows before writing, which tightens the Parquet min/max statistics on those
-    columns.
+    columns: a reader that filters by them skips the other row groups.
+    ``row_group_bytes`` makes these smaller or larger than the 128 MB they have
+    by default.
     """
     if files is not None:
         df = df.repartition(files)
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
     writer = df.write.mode(mode)
+    if row_group_bytes is not None:
+        writer = writer.option("parquet.block.size", row_group_bytes)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

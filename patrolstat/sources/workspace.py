@@ -2,8 +2,9 @@
 
 Jobs that need somewhere to write take the location from the session's
 ``spark.checkpoint.dir``, which on a cluster names a folder every executor can
-reach. Each call gets a fresh, uniquely named sub-folder, so concurrent runs
-never overwrite each other.
+reach. Each application keeps its own, uniquely named folder there, and each call
+gets a fresh sub-folder of it, so concurrent runs never overwrite each other.
+:func:`drop_scratch` removes that folder in one step once the results are saved.
 """
 
 from __future__ import annotations
@@ -31,10 +32,27 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+# The scratch folder of each application that this process has run.
+_folders: dict[str, str] = {}
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path ``<checkpoint dir>/<name>-<unique id>`` that does not exist yet."""
-    root = _checkpoint_root(spark).rstrip("/")
-    return f"{root}/{name}-{uuid.uuid4().hex}"
+    """A fresh path ``<checkpoint dir>/patrolstat-<unique id>/<name>-<unique id>`` that does not exist yet."""
+    application = spark.sparkContext.applicationId
+    if application not in _folders:
+        _folders[application] = f"{_checkpoint_root(spark).rstrip('/')}/patrolstat-{uuid.uuid4().hex}"
+    return f"{_folders[application]}/{name}-{uuid.uuid4().hex}"
+
+
+def drop_scratch(spark: SparkSession) -> None:
+    """Delete everything written to the scratch folder since the application began.
+
+    DataFrames that still read from it, such as reports not yet saved, can't be used any more.
+    """
+    folder = _folders.pop(spark.sparkContext.applicationId, None)
+    if folder is not None:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def materialise(df: DataFrame, name: str) -> DataFrame:

@@ -83,7 +83,10 @@ def _snapshots(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # ``finish`` may use the batch several times; the running state must be updated only once.
+        batch = batch.persist() if finish else batch
         (finish(batch) if finish else batch).write.mode("overwrite").parquet(f"{sink}/batch-{batch_id:012d}")
+        batch.unpersist()
 
     return (
         report.writeStream.outputMode("complete")

@@ -58,3 +58,14 @@ def test_site_ranking_matches_brute_force(spark):
         gain = present - geodesic_km(lat, lon, np.full(n, row["site_lat"]), np.full(n, row["site_lon"]))
         assert row["nearer_incidents"] == (gain > 0).sum()
         assert np.isclose(row["saved_km"], gain[gain > 0].sum(), rtol=1e-9)
+
+
+def test_many_stations_are_searched_by_a_join_with_the_same_result(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    posts = [(i, f"D{i % 7}", float(y), float(x)) for i, (y, x) in enumerate(zip(34 + rng.uniform(0, 1, 40), -118 + rng.uniform(0, 1, 40)))]
+    stations = spark.createDataFrame(posts, "prec int, division string, y double, x double")
+    rows = [(i, "03", float(y), float(x)) for i, (y, x) in enumerate(zip(33 + rng.uniform(0, 3, 200), -119 + rng.uniform(0, 3, 200)))]
+    incidents = spark.createDataFrame(rows, "dr_no long, area string, lat double, lon double")
+    table = sorted(nearest_station(incidents, stations).collect())
+    monkeypatch.setattr("patrolstat.plans.stations.LOCAL_STATIONS", 10)
+    assert sorted(nearest_station(incidents, stations).collect()) == table
