@@ -11,6 +11,7 @@ from patrolstat.streaming.reports import (
     stream_day_segment_counts,
     stream_monthly_counts,
     stream_peak_months,
+    stream_report_bursts,
     stream_station_distance_report,
     stream_surge_alerts,
     stream_year_extract,
@@ -23,6 +24,7 @@ __all__ = [
     "stream_day_segment_counts",
     "stream_monthly_counts",
     "stream_peak_months",
+    "stream_report_bursts",
     "stream_station_distance_report",
     "stream_surge_alerts",
     "stream_year_extract",

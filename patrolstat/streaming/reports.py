@@ -29,7 +29,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from patrolstat.functions.dates import in_year
+from patrolstat.functions.dates import as_timestamp, in_year
 from patrolstat.operators.aggregates import count_by, mean_and_count, top_n_per_group
 from patrolstat.operators.filters import street_with_time
 from patrolstat.plans.extracts import with_occurrence_timestamp
@@ -40,6 +40,10 @@ from patrolstat.plans.segments import with_day_segment
 from patrolstat.plans.stations import station_distances
 from patrolstat.sources.tables import INCIDENT_SCHEMA
 
+# A burst has at least so many reports, each at most so many days after the one before.
+BURST_REPORTS = 3
+BURST_DAYS = 7
+
 _AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -166,6 +170,29 @@ def stream_station_distance_report(
     return _snapshots(report, sink, checkpoint, trigger)
 
 
+def stream_report_bursts(
+    stream: DataFrame, sink: str, checkpoint: str, days: int = BURST_DAYS, least: int = BURST_REPORTS, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep a snapshot at ``sink`` of the bursts of reports at one address: at least ``least`` with at most ``days`` between neighbours.
+
+    The running state is one session per burst and place, with its report
+    numbers, so that re-sent copies add nothing. A late report extends a session or joins two.
+    """
+    day = F.to_date(as_timestamp(stream, "date_rptd"))
+    reports = stream.select("location", "area_name", "dr_no", day.alias("day")).where("day is not null")
+    # Half a day more, so that days of 23 or 25 hours make no difference.
+    session = F.session_window(F.col("day").cast("timestamp"), f"{24 * days + 12} hours")
+    runs = reports.groupBy("location", "area_name", session.alias("session")).agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.collect_set("dr_no").alias("dr_nos")
+    )
+
+    def bursts(batch: DataFrame) -> DataFrame:
+        counted = batch.withColumn("reports", F.size("dr_nos").cast("long")).where(F.col("reports") >= least)
+        return counted.select("location", "area_name", "first_day", "last_day", "reports")
+
+    return _snapshots(runs, sink, checkpoint, trigger, finish=bursts)
+
+
 def stream_surge_alerts(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep a snapshot of the days on which an area received unusually many reports at ``sink``.
 
