@@ -55,7 +55,7 @@ class Grid:
 
     def score(self, found: np.ndarray) -> np.ndarray:
         """Score of each window (by width, last days, row and column) if it held ``found`` records; -1 without an excess."""
-        excess = found > self.expected + 1e-9
+        excess = (found > self.expected + 1e-9) & (self.expected > 0)
         found, expected = np.where(excess, found, 0.0), np.where(excess, self.expected, 1.0)
         rest, expected_rest = self.n - found, np.where(excess, self.n - expected, 1.0)
         inside = found * np.log(np.where(found > 0, found, 1.0) / expected)
@@ -120,7 +120,9 @@ def emerging_clusters(incidents: DataFrame, year: int = 2024) -> DataFrame:
     offences = materialise(offences, "offence-cells")
     blocks = offences.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(REPLICATIONS // BLOCK - 1))))
     schema = "crm_cd int, k int, d int, cell_row int, cell_col int, incidents long, expected double, score double, reached long"
-    found = blocks.repartition("crm_cd", "block").mapInPandas(_scan, schema)
+    # A given number keeps these few but costly rows from being merged into one task.
+    tasks = 4 * incidents.sparkSession.sparkContext.defaultParallelism
+    found = blocks.repartition(tasks, "crm_cd", "block").mapInPandas(_scan, schema)
     window = ("crm_cd", "cell_row", "cell_col", "k", "d", "incidents")
     found = found.groupBy(*window).agg(F.first("expected").alias("expected"), F.first("score").alias("score"), F.sum("reached").alias("reached"))
     return found.select(*window, "expected", "score", ((F.col("reached") + 1) / (REPLICATIONS + 1)).alias("p_value"))
