@@ -1,8 +1,10 @@
 """Main text of pages whose markup says little, or misleads, about what is text. The pages are made up."""
 
+import time
+
 import pytest
 
-from patrolstat.llm.html_text import main_text
+from patrolstat.llm.html_text import extract_main_text, main_text
 
 FIRST = "The first paragraph tells, at some length, what happened in the town; it has several clauses, and ends here."
 STORY = f"<h1>A headline</h1><p>{FIRST}</p>"
@@ -42,3 +44,49 @@ def test_lists_and_tables_between_long_paragraphs_stay(element):
 
 def test_lists_and_tables_of_a_bare_page_stay():
     assert main_text(f"<body>{PARTS.split('<div')[0]}</body>") == WHOLE.removesuffix("\n\nGo")
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<article title="The hidden valley">{STORY}</article>',
+        f'<article class="post hidden lg:block">{STORY}</article>',
+        f'<body><svg class="i"/><div><iframe src="x"/>{STORY}</div></body>',
+        f'<article>{STORY}<p hidden>Not shown.</p><p style="color: red; display:none">Nor this.</p></article>',
+        f"<article>{STORY}<div class=ad>Buy it, now.</div><div id=comments><p>Nice, very nice.</p></div></article>",
+        f'<article data-a="1 > 0" data-b=\'</article>\'>{STORY}</article>',
+        f"<ARTICLE>{STORY}<SCRIPT>if (a < b) c = '</p>'</SCRIPT ></ARTICLE><!-- <p>no</p> -->",
+        f"<article>{STORY}</article><a href=",
+    ],
+)
+def test_attributes_and_unusual_markup_hide_no_text(page):
+    assert main_text(page) == TEXT
+
+
+def test_sections_inside_the_text_may_be_about_anything():
+    page = f'<article>{STORY}<h2 id="legal">Legal matters</h2><section id="search"><p>How to search.</p></section></article>'
+    assert main_text(page) == f"{TEXT}\n\nLegal matters\n\nHow to search."
+
+
+NEUTRAL = f"""<body><div class="c1"><ul><li><a href="/">Start</a></li><li><a href="/n">What is new, what is not</a></li></ul></div>
+<div class="c2">{STORY}<p>{FIRST}</p></div><div class="c3"><p><a href="/b">A bridge opens, and many come to see it.</a></p><p>12 May</p></div></body>"""
+
+
+def test_path_ratios_tell_text_from_neutrally_named_parts(monkeypatch):
+    assert main_text(NEUTRAL) == f"{TEXT}\n\n{FIRST}"
+    monkeypatch.setattr("patrolstat.llm.html_text.LEAST_SHARE", 0.0)
+    assert "12 May" in main_text(NEUTRAL)
+
+
+@pytest.mark.parametrize("part", ["<a", "<div>", "<div class='x", '<p title="', "<!--", "</section><section><div>", "<svg>", "<script", "&#", "<a href=x'>", "<li><ul>"])
+def test_a_million_characters_of_malformed_markup_take_seconds(part):
+    begin = time.process_time()
+    main_text(STORY + part * (1_000_000 // len(part)))
+    assert time.process_time() - begin < 10
+
+
+def test_rows_that_are_odd(spark):
+    page = f"<article>{STORY}</article>"
+    pages = spark.createDataFrame([(1, "u", page, "x")] * 2 + [(None, None, None, None)], "page_id long, url string, html string, text string")
+    assert sorted(row.text for row in extract_main_text(pages).collect()) == ["", TEXT, TEXT]
+    assert extract_main_text(pages.where("false")).count() == 0
