@@ -1,80 +1,140 @@
 """Benchmark decontamination: documents that hold a test item, edited copies included.
 
-Shared word n-grams join documents to items, however common they are. A
-Smith-Waterman alignment of the words then scores how much of the item the
-document holds, so that replaced, added and lost words lower the score but don't
-hide the copy. Pairs that can't reach the score by their words alone aren't
-aligned.
+Items are known by their rare word n-grams: those that few items share, and in any
+case the rarest that an item has. A passage that holds enough of an item's seeds close
+together is a candidate. A Smith-Waterman alignment of its words then scores how much of
+the item it holds, so that replaced, added and lost words lower the score but don't
+hide the copy.
+
+The seeds of a bounded number of items go to every task, which looks up its texts
+while it has them at hand; larger benchmarks take several passes. No text is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patrolstat.llm.corpus import text_chunks, word_hashes
 from patrolstat.sources import read_table
 from patrolstat.sources.workspace import materialise
 
+#: Longest n-grams; items of one word have that as their seed, all others n-grams of two words and more.
 SEED_WORDS = 3
-#: Distinct n-grams that a document and an item must share; one if the item has no more.
-LEAST_SEEDS = 2
+#: Items that a seed may be shared by, and the number of its rarest n-grams that an item keeps however common they are.
+RARE_ITEMS = 5
+LEAST_KEPT = 6
+#: Share of an item's seeds that a passage must hold to be aligned. Copies with a third of the words replaced keep more.
+LEAST_SEEDS = 0.12
 #: Share of an item that must align: matched words, less half a word for each other, added or lost one.
 LEAST_SCORE = 0.5
 PENALTY = 0.5
-#: Bits of the fixed-size filter of seeds that tasks look n-grams up in first.
-FILTER_BITS_LOG2 = 24
-
-
-def text_seeds(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the distinct word n-grams of each text, and the index of each one's text; shorter texts have one of all their words."""
-    words, owner = word_hashes(texts)
-    grams = words.copy()
-    whole = np.ones(len(words), dtype=bool)
-    for k in range(1, SEED_WORDS):
-        follows = np.zeros(len(words), dtype=bool)
-        follows[: len(words) - k] = owner[k:] == owner[: len(words) - k]
-        grams[follows] = grams[follows] * np.uint64(0x9E3779B97F4A7C15) + words[k:][follows[: len(words) - k]]
-        whole &= follows
-    first = np.ones(len(words), dtype=bool)
-    first[1:] = owner[1:] != owner[:-1]
-    taken = whole | first
-    grams = (grams ^ (grams >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return grams[taken], owner[taken]
-
-
-def _seeds(rows: DataFrame, key: str, kept: np.ndarray | None = None) -> DataFrame:
-    """``key``, ``seed``: each row's distinct n-grams, only those that the filter ``kept`` may hold if there is one."""
+#: Words of all items that are looked for in one pass over the documents.
+WORDS_PER_PASS = 1_000_000
+#: Binary logarithm of the bits in the filter that n-grams are looked up in first.
+FILTER_LG_BITS = 24
+
+SEEDS = pa.schema([("text_id", pa.int64()), ("seed", pa.int64()), ("n_words", pa.int64())])
+FOUND = pa.schema(
+    [("doc_id", pa.int64()), ("text_id", pa.int64()), ("seeds", pa.int64()), ("score", pa.float64()), ("first_word", pa.int64()), ("last_word", pa.int64())]
+)
+FOUND_SCHEMA = "doc_id long, text_id long, seeds long, score double, first_word long, last_word long"
+
+
+def word_grams(words: np.ndarray, owner: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of all runs of one, two and up to ``SEED_WORDS`` words within a text, and where each begins."""
+    runs, at = words, np.arange(len(words))
+    for k in range(SEED_WORDS):
+        if k:
+            at = at[: np.searchsorted(at, len(words) - k)]
+            at = at[owner[at] == owner[at + k]]
+            runs = runs.copy()
+            runs[at] = runs[at] * np.uint64(0x9E3779B97F4A7C15) + words[at + k]
+        mixed = (runs[at] ^ (runs[at] >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+        yield mixed ^ (mixed >> np.uint64(29)), at
+
+
+def item_seeds(texts: DataFrame) -> DataFrame:
+    """``text_id``, ``seed``, ``n_words``: the rare n-grams of each item's text (``text_id``, ``text``)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
-            for begin, end in text_chunks(texts):
-                seeds, owner = text_seeds(texts[begin:end])
-                if kept is not None:
-                    slot = seeds >> np.uint64(64 - FILTER_BITS_LOG2)
-                    found = (kept[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-                    seeds, owner = seeds[found], owner[found]
-                pairs = pd.DataFrame({key: keys[begin:end][owner], "seed": seeds.view(np.int64)}).drop_duplicates()
-                yield pa.RecordBatch.from_pandas(pairs, preserve_index=False, schema=pa.schema([(key, pa.int64()), ("seed", pa.int64())]))
-
-    known = rows.where(F.col(key).isNotNull() & F.col("text").isNotNull())
-    return known.select(F.col(key).cast("long"), "text").mapInArrow(find, f"{key} long, seed long")
-
-
-def seed_filter(seeds: DataFrame) -> np.ndarray:
-    """A bitmap of the leading bits of all seeds; its size doesn't depend on their number."""
-    slot = F.shiftrightunsigned("seed", 64 - FILTER_BITS_LOG2)
-    words = seeds.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
-    rows = words.agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toPandas()
-    bitmap = np.zeros(1 << (FILTER_BITS_LOG2 - 6), dtype=np.uint64)
-    bitmap[rows["word"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64).view(np.uint64)
-    return bitmap
+            for text_id, text in zip(*(batch.column(name).to_pylist() for name in ("text_id", "text"))):
+                words, owner = word_hashes([text])
+                grams = [seeds for seeds, _ in word_grams(words, owner)]
+                seeds = np.unique(np.concatenate(grams[1:] if len(words) > 1 else grams[:1])).view(np.int64)
+                yield pa.RecordBatch.from_pydict({"text_id": [text_id] * len(seeds), "seed": seeds, "n_words": [len(words)] * len(seeds)}, schema=SEEDS)
+
+    seeds = texts.select("text_id", "text").mapInArrow(find, "text_id long, seed long, n_words long")
+    holders = seeds.groupBy("seed").agg(F.count("*").alias("items"))
+    rank = F.row_number().over(Window.partitionBy("text_id").orderBy("items", "seed"))
+    ranked = seeds.join(holders, "seed").withColumn("rank", rank)
+    return ranked.where((F.col("items") <= RARE_ITEMS) | (F.col("rank") <= LEAST_KEPT)).select("text_id", "seed", "n_words")
+
+
+class ItemIndex:
+    """Items by seed, with their words, for one pass over the documents."""
+
+    def __init__(self, seeds: pd.DataFrame, words: dict[int, np.ndarray]):
+        self.text_ids = np.array(sorted(words), dtype=np.int64)
+        self.words = [words[text_id] for text_id in self.text_ids.tolist()]
+        self.n_words = np.array([len(own) for own in self.words], dtype=np.int64)
+        item = np.searchsorted(self.text_ids, seeds["text_id"].to_numpy())
+        # Seeds that a passage must hold, and the words among which they must lie.
+        self.needed = np.maximum(1, np.floor(LEAST_SEEDS * np.bincount(item, minlength=len(self.words)))).astype(np.int64)
+        self.reach = 2 * self.n_words + SEED_WORDS
+        values = seeds["seed"].to_numpy().view(np.uint64)
+        order = np.argsort(values, kind="stable")
+        self.item = item[order]
+        self.seeds, self.first, self.count = np.unique(values[order], return_index=True, return_counts=True)
+        self.filter = np.zeros(1 << FILTER_LG_BITS, dtype=bool)
+        self.filter[self.slot(self.seeds)] = True
+
+    @staticmethod
+    def slot(seeds: np.ndarray) -> np.ndarray:
+        return (seeds >> np.uint64(64 - FILTER_LG_BITS)).astype(np.int64)
+
+    def hits(self, words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Item, place and seed of every seed in the texts, by text, item and place."""
+        places, seeds = [], []
+        for grams, at in word_grams(words, owner):
+            likely = self.filter[self.slot(grams)]
+            grams, at = grams[likely], at[likely]
+            k = np.minimum(np.searchsorted(self.seeds, grams), max(0, len(self.seeds) - 1))
+            same = self.seeds[k] == grams
+            places.append(at[same])
+            seeds.append(k[same])
+        place, seed = np.concatenate(places), np.concatenate(seeds)
+        n = self.count[seed]
+        ends = np.cumsum(n)
+        item = self.item[np.repeat(self.first[seed] - ends + n, n) + np.arange(ends[-1] if len(ends) else 0)]
+        place, seed = np.repeat(place, n), np.repeat(seed, n)
+        order = np.lexsort((place, item, owner[place]))
+        return item[order], place[order], seed[order]
+
+    def passages(self, words: np.ndarray, owner: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """Text, item, begin and end of every passage that holds enough seeds of an item, and how many different ones."""
+        item, place, seed = self.hits(words, owner)
+        first = np.arange(len(item))
+        last = first + self.needed[item] - 1
+        first, last = first[last < len(item)], last[last < len(item)]
+        close = (item[first] == item[last]) & (owner[place[first]] == owner[place[last]]) & (place[last] - place[first] <= self.reach[item[first]])
+        first, last = first[close], last[close]
+        begin, end = place[first] - self.reach[item[first]], place[last] + self.reach[item[first]]
+        # Overlapping passages of one item make one.
+        opens = np.ones(len(first), dtype=bool)
+        opens[1:] = (item[first[1:]] != item[first[:-1]]) | (owner[place[first[1:]]] != owner[place[first[:-1]]]) | (begin[1:] > end[:-1])
+        closes = np.append(opens[1:], True)[: len(opens)]
+        for a, b, low, high in zip(first[opens].tolist(), last[closes].tolist(), begin[opens].tolist(), end[closes].tolist()):
+            text = int(owner[place[a]])
+            low, high = max(low, int(np.searchsorted(owner, text))), min(high, int(np.searchsorted(owner, text, side="right")))
+            yield text, int(item[a]), low, high, len(np.unique(seed[a : b + 1]))
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
@@ -110,36 +170,45 @@ def may_reach(item: np.ndarray, text: np.ndarray, least_score: float) -> bool:
 def contaminated_documents(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """``doc_id``, ``item_id``, ``seeds``, ``score`` (0 to 1), ``first_word``, ``last_word`` for every item that a document holds.
 
-    ``last_word`` is exclusive. Whole texts are searched. Rows without id or text, and items without words, have no
-    result; repeated rows of a document or an item give one result each; empty tables give none. ``seeds`` counts the
-    distinct n-grams in common. How many other documents hold them doesn't matter, so widely copied items and edited
-    copies of them are found.
+    ``last_word`` is exclusive, and ``seeds`` counts the item's different seeds around the best passage. Whole texts are
+    searched. Rows without id or text, and items without words, have no result; repeated rows of a document or an item
+    give one result each; empty tables give none. How many documents hold an item doesn't matter, so widely copied
+    items and edited copies of them are found.
     """
-    items = items.select(F.col("item_id").cast("long"), F.col("text").alias("item_text")).where("item_id is not null and item_text is not null")
-    items = items.dropDuplicates()
-    seeds = materialise(_seeds(items.withColumnRenamed("item_text", "text"), "item_id").distinct(), "seeds")
-    hits = materialise(_seeds(docs, "doc_id", seed_filter(seeds)), "seed-hits")
-    sizes = seeds.groupBy("item_id").agg(F.count("*").alias("of"))
-    pairs = hits.join(seeds, "seed").groupBy("doc_id", "item_id").agg(F.count("*").alias("seeds")).join(sizes, "item_id")
-    pairs = materialise(pairs.where(F.col("seeds") >= F.least(F.lit(LEAST_SEEDS), "of")).drop("of"), "seed-pairs")
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    items = items.select(F.col("item_id").cast("long"), "text", F.xxhash64("text").alias("text_id")).where("item_id is not null and text is not null")
+    texts = items.select("text_id", "text").dropDuplicates(["text_id"])
+    seeds = materialise(item_seeds(texts), "item-seeds")
+    n_words = seeds.groupBy("text_id").agg(F.first("n_words").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    passes = max(1, -(-n_words // WORDS_PER_PASS))
+    own = F.pmod(F.xxhash64("text_id"), F.lit(passes))
+    found = [search_pass(docs, texts.where(own == i), seeds.where(own == i), least_score) for i in range(passes)]
+    found = reduce(DataFrame.unionByName, found).join(items.select("item_id", "text_id").distinct(), "text_id")
+    best = Window.partitionBy("doc_id", "item_id").orderBy(F.desc("score"), "first_word", "last_word", "text_id")
+    return found.withColumn("nth", F.row_number().over(best)).where("nth = 1").select("doc_id", "item_id", "seeds", "score", "first_word", "last_word")
+
+
+def search_pass(docs: DataFrame, texts: DataFrame, seeds: DataFrame, least_score: float) -> DataFrame:
+    """The passages of all documents that hold one of about ``WORDS_PER_PASS`` words of items' ``texts``."""
+    words = {row["text_id"]: word_hashes([row["text"]])[0] for row in texts.join(seeds.select("text_id").distinct(), "text_id").collect()}
+    index = ItemIndex(seeds.select("text_id", "seed").toPandas(), words)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.to_pydict()
-            found = []
-            for item, text in zip(rows["item_text"], rows["text"]):
-                item, text = word_hashes([item])[0], word_hashes([text])[0]
-                found.append(align(item, text) if may_reach(item, text, least_score) else (None, None, None))
-            yield pa.RecordBatch.from_pydict(
-                {name: rows[name] for name in ("doc_id", "item_id", "seeds")}
-                | {name: [row[k] for row in found] for k, name in enumerate(("score", "first_word", "last_word"))}
-            )
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(pairs, "doc_id").join(items, "item_id")
-    scored = texts.select("doc_id", "item_id", "seeds", "text", "item_text").mapInArrow(
-        score, "doc_id long, item_id long, seeds long, score double, first_word long, last_word long"
-    )
-    return scored.where(F.col("score") >= least_score).dropDuplicates(["doc_id", "item_id"])
+            doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
+            for begin, end in text_chunks(texts):
+                words, owner = word_hashes(texts[begin:end])
+                found = []
+                for text, item, low, high, n in index.passages(words, owner):
+                    if may_reach(index.words[item], words[low:high], least_score):
+                        score, first, last = align(index.words[item], words[low:high])
+                        if score >= least_score:
+                            low -= int(np.searchsorted(owner, text))
+                            found.append((doc_ids[begin + text], int(index.text_ids[item]), n, score, low + first, low + last))
+                columns = zip(*found) if found else [[]] * len(FOUND)
+                yield pa.RecordBatch.from_pydict(dict(zip(FOUND.names, map(list, columns))), schema=FOUND)
+
+    rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
+    return rows.mapInArrow(search, FOUND_SCHEMA) if words else rows.sparkSession.createDataFrame([], FOUND_SCHEMA)
 
 
 def contaminated_documents_job(spark: SparkSession, folder: str) -> DataFrame:
