@@ -26,6 +26,9 @@ BASE = ("assign", "access", "hex")
 #: Owners that must share a candidate for it to be an example.
 EXAMPLE_OWNERS = 5
 PLACEHOLDER = "<secret>"
+#: What secrets consist of, and those that can't be words: letters and digits together, at least eight characters.
+TOKEN = "[A-Za-z0-9+/_=-]"
+LOOKS_RANDOM = r"^(?=.*[0-9])(?=.*[A-Za-z]).{8,}$"
 
 
 def candidate_spans(text: Column) -> Column:
@@ -91,21 +94,36 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     return joined.select("f.doc_id", "f.text_hash", F.coalesce("k.spans", none).alias("spans"))
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """``text`` with the secret of each span replaced. A secret ends where its span does."""
+    cuts = F.array_sort(F.transform(spans, lambda s: F.struct((s["end"] - F.char_length(s["value"])).alias("start"), s["end"].alias("end"))))
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+
+    def cut(done: Column, span: Column) -> Column:
+        before = F.concat(done["text"], F.substr(text, done["at"] + 1, span["start"] - done["at"]), F.lit(PLACEHOLDER))
+        apart = F.struct(span["end"].alias("at"), before.alias("text"))
+        return F.when(span["start"] >= done["at"], apart).otherwise(F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["text"].alias("text")))
+
+    return F.aggregate(cuts, begin, cut, lambda done: F.concat(done["text"], F.substr(text, done["at"] + 1)))
+
+
 def redact_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
-    """``docs`` with live secrets replaced by ``PLACEHOLDER`` wherever they stand in their text; examples stay.
+    """``docs`` with live secrets replaced by ``PLACEHOLDER`` where they were found; examples stay.
 
-    Keeps all rows and columns; ``n_chars``, if there, follows the text.
+    A secret that looks random also goes where it stands alone elsewhere in its text; one that could be a word
+    stays there. Keeps all rows and columns; ``n_chars``, if there, follows the text.
     """
-    values = F.array_distinct(F.transform(F.filter("spans", lambda s: s["live"]), lambda s: F.struct((-F.char_length(s["value"])).alias("n"), s["value"].alias("value"))))
-    live = scan_secrets(docs, repository, owner).select("doc_id", "text_hash", F.array_sort(values).alias("live_values"))
-    live = live.where(F.size("live_values") > 0).dropDuplicates(["doc_id", "text_hash"])
+    live = scan_secrets(docs, repository, owner).select("doc_id", "text_hash", F.filter("spans", lambda s: s["live"]).alias("live"))
+    live = live.where(F.size("live") > 0).dropDuplicates(["doc_id", "text_hash"])
     joined = docs.alias("d").join(
         live.alias("l"), F.col("d.doc_id").eqNullSafe(F.col("l.doc_id")) & (F.xxhash64("d.text") == F.col("l.text_hash")), "left"
     )
-    clean = F.aggregate("live_values", F.col("d.text"), lambda text, v: F.replace(text, v["value"], F.lit(PLACEHOLDER)))
+    random = F.array_distinct(F.filter(F.transform("live", lambda s: s["value"]), lambda value: value.rlike(LOOKS_RANDOM)))
+    alone = lambda value: F.concat(F.lit(rf"(?<!{TOKEN})\Q"), value, F.lit(rf"\E(?!{TOKEN})"))
+    clean = F.aggregate(random, _blanked(F.col("d.text"), F.col("live")), lambda text, value: F.regexp_replace(text, alone(value), F.lit(PLACEHOLDER)))
     changed = {"text": F.coalesce(clean, F.col("d.text"))}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("live_values").isNull(), F.col("d.n_chars")).otherwise(F.char_length(clean)).cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(F.col("live").isNull(), F.col("d.n_chars")).otherwise(F.char_length(clean)).cast(docs.schema["n_chars"].dataType)
     return joined.select(*(changed.get(name, F.col(f"d.`{name}`")).alias(name) for name in docs.columns))
 
 

@@ -20,8 +20,9 @@ from patrolstat.sources import read_table
 PHRASE = r"\s*+(?:[^\s.!?]++\s++){0,15}\S++\s*+|\s++"
 #: Last digits of a paragraph's hash that end a section: one in eight.
 SECTION_ENDS = ("0", "8")
-#: Width of the id ranges that are put in order on their own.
-ID_RANGE = 2048
+#: Documents in each of the id ranges that are put in order on their own, unless that makes more than so many ranges.
+RANGE_DOCUMENTS = 2048
+MOST_RANGES = 1 << 16
 
 
 def _hash(text: Column, digits: int) -> Column:
@@ -68,13 +69,32 @@ def changed_sections(a: Column, b: Column) -> Column:
     return F.array_compact(places)
 
 
+def id_range(docs: DataFrame) -> Column:
+    """The number of the range that a ``doc_id`` lies in; ranges follow the ids in order and hold about equally many.
+
+    Their bounds are quantiles of all ids, so it doesn't matter how sparse these are.
+    """
+    ranges = min(MOST_RANGES, docs.count() // RANGE_DOCUMENTS)
+    if ranges < 2:
+        return F.lit(0)
+    shares = [k / ranges for k in range(1, ranges)]
+    bounds = sorted(docs.agg(F.percentile_approx("doc_id", shares, 10 * ranges)).first()[0])
+    steps = [1 << k for k in reversed(range(len(bounds).bit_length()))]
+    known = F.lit(bounds)
+
+    def halve(low: Column, step: Column) -> Column:
+        return F.when(F.get(known, low + step - 1) <= F.col("doc_id"), low + step).otherwise(low)
+
+    return F.aggregate(F.lit(steps), F.lit(0), halve)
+
+
 def with_next(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     """``docs`` with columns of the next row by ascending ``doc_id``; after the last comes the first.
 
     ``columns`` maps new names to the columns that they are taken from. Ids are put in order range by range, and
-    each range also gets the first row of the one after it. Only the list of ranges is ordered as a whole.
+    each range also gets the first row of the one after it. Only the list of ranges, which is bounded, is ordered as a whole.
     """
-    ranged = docs.withColumn("id_range", F.floor(F.col("doc_id") / ID_RANGE))
+    ranged = docs.withColumn("id_range", id_range(docs.select("doc_id")))
     firsts = ranged.groupBy("id_range").agg(F.min("doc_id").alias("doc_id"))
     ordered = Window.orderBy("id_range")
     last = firsts.agg(F.max("id_range").alias("last_range"))

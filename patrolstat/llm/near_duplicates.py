@@ -103,20 +103,22 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id``, ``print`` (signed 64-bit) and ``component_id`` of every row.
+    """``doc_id``, ``text_hash``, ``print`` (signed 64-bit), ``root`` and ``component_id`` of every row.
+
+    ``root`` is a print that names the row's group, and the hash tells apart rows that share an id.
 
     ``component_id`` is the smallest id of all documents that chains of links of at most ``MAX_BITS`` bits reach.
     Null, empty and blank texts have print 0 and are linked like any other. Repeated rows give repeated results. A row
     without id takes part; its group is named by the other ids in it, or null if there is none.
     """
-    own = materialise(docs.select(F.col("doc_id").cast("long"), fingerprint(F.col("text"), shingle_words).alias("print")), "fingerprints")
+    own = materialise(docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), fingerprint(F.col("text"), shingle_words).alias("print")), "fingerprints")
     prints = materialise(own.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     linked = connected_components(fingerprint_links(prints.select("print")))
     linked = linked.select(F.col("node").alias("print"), "root")
     rooted = prints.join(linked, "print", "left").withColumn("root", F.coalesce("root", "print"))
     groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(groups, "root").select("print", "component_id")
-    return own.join(named, "print").select("doc_id", "print", "component_id")
+    named = rooted.join(groups, "root").select("print", "root", "component_id")
+    return own.join(named, "print").select("doc_id", "text_hash", "print", "root", "component_id")
 
 
 def near_duplicate_groups_job(spark: SparkSession, folder: str) -> DataFrame:
