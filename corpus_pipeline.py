@@ -20,32 +20,38 @@ TOXIC_SCORE = 0.7
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity stays below ``TOXIC_SCORE``."""
+    """Documents whose toxicity stays below ``TOXIC_SCORE``; without labels none is toxic, and null texts stay."""
     model = toxicity.fit_held_out(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(toxicity.toxicity(model, F.col("text")) < TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest id. Rows without id have no say and stay."""
-    groups = near_duplicates.near_duplicate_groups(docs.where("doc_id is not null"))
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    once = docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return once.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    """One document of each group of near-duplicates: that with the smallest id, or text hash if texts share it.
+
+    A row without id stands back behind those with one. An empty table stays empty.
+    """
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    kept = near_duplicates.near_duplicate_groups(docs).groupBy("root").agg(F.min(order).alias("first")).select("first.doc_id", "first.text_hash")
+    same = docs["doc_id"].eqNullSafe(kept["doc_id"]) & (F.xxhash64(docs["text"]) == kept["text_hash"])
+    once = docs.join(kept, same, "left_semi").withColumn("__text_hash", F.xxhash64("text"))
+    return once.dropDuplicates(["doc_id", "__text_hash"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    found = decontamination.contaminated_documents(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item. Equal texts share their fate, whatever their ids; null texts hold nothing."""
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = decontamination.contaminated_documents(texts, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    found = found.withColumnRenamed("doc_id", "found_hash")
+    return docs.join(found, F.xxhash64(docs["text"]) == found["found_hash"], "left_anti")
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with secrets that look live blanked out."""
+    """All documents, with secrets that look live blanked out; null texts stay null."""
     return credentials.redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' tokens as pieces of training sequences."""
+    """The documents' tokens as pieces of training sequences; a null text keeps its end token."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
