@@ -1,7 +1,7 @@
 """Text quality by attention-based multiple-instance learning.
 
 A document is a bag of passages, of which only the whole has a label. Each
-passage is encoded, gated attention learns which passages the label hangs on,
+passage is encoded from the shape of its text and from what its words say about the label, gated attention learns which passages the label hangs on,
 and the attention-weighted mean of the passages gives the document's score.
 """
 
@@ -14,8 +14,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstat.llm.corpus import code_points, id_remainder, labelled_sample, letter_fold, text_chunks
+from patrolstat.llm.corpus import code_points, id_remainder, labelled_sample, letter_fold, text_chunks, word_hashes
 from patrolstat.sources import read_table
+from patrolstat.sources.workspace import materialise
 
 PASSAGE_CHARS = 1000
 #: Labelled documents that the network is fitted on at most.
@@ -24,6 +25,9 @@ HIDDEN, GATES = 16, 8
 STEPS, RATE, DECAY = 400, 0.02, 1e-4
 GRAM = 8
 GRAM_SLOTS = 1 << 12
+#: Binary logarithm of the slots that words are counted in, and the folds that weigh each other's words.
+WORD_LG_SLOTS = 16
+FOLDS = 3
 
 
 def passage_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -70,10 +74,55 @@ def passage_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     ).astype(np.float32), first
 
 
+def passage_words(texts: list[str], weights: np.ndarray) -> np.ndarray:
+    """For each passage the mean weight of its words, and the shares of words that speak clearly for either label."""
+    passages = [text[at : at + PASSAGE_CHARS] for text in texts for at in range(0, max(1, len(text)), PASSAGE_CHARS)]
+    words, owner = word_hashes(passages)
+    own = weights[words >> np.uint64(64 - WORD_LG_SLOTS)]
+    total = lambda values: np.bincount(owner, weights=values, minlength=len(passages))
+    n = np.maximum(1, np.bincount(owner, minlength=len(passages)))
+    return np.stack([total(own) / n, total(own > 1) / n, total(own < -1) / n], axis=1).astype(np.float32)
+
+
+def all_features(texts: list[str], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Features of all passages by characters and by words, and the first passage of each text."""
+    features, first = passage_features(texts)
+    return np.concatenate([features, passage_words(texts, weights)], axis=1), first
+
+
+def documents_holding(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """By fold and label, how many texts hold a word of each slot, and how many there are."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for (fold, label), rows in batch.groupby(["fold", "label"]):
+                texts = rows["text"].tolist()
+                for begin, end in text_chunks(texts):
+                    words, owner = word_hashes(texts[begin:end])
+                    pairs = np.unique(owner.astype(np.int64) << WORD_LG_SLOTS | (words >> np.uint64(64 - WORD_LG_SLOTS)).astype(np.int64))
+                    slot, n = np.unique(pairs & (1 << WORD_LG_SLOTS) - 1, return_counts=True)
+                    # Slot -1 counts the texts themselves.
+                    yield pd.DataFrame({"fold": fold, "label": label, "slot": np.append(slot, -1), "n": np.append(n, end - begin)})
+
+    counts = sample.mapInPandas(count, "fold int, label int, slot long, n long").groupBy("fold", "label", "slot").agg(F.sum("n").alias("n"))
+    rows = counts.toPandas()  # as many rows as there are slots at most, for each fold and label
+    held = np.zeros((FOLDS, 2, (1 << WORD_LG_SLOTS) + 1))
+    held[rows["fold"].to_numpy(int), rows["label"].to_numpy(int), rows["slot"].to_numpy(int)] = rows["n"].to_numpy(float)
+    return held[..., :-1], held[..., -1]
+
+
+def word_weights(held: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How much likelier each word is in texts of label 1: the log ratio of document shares, drawn to 0 by its standard error."""
+    ratio = np.log((held[1] + 0.5) / (totals[1] + 1)) - np.log((held[0] + 0.5) / (totals[0] + 1))
+    error = np.sqrt(1 / (held[1] + 0.5) + 1 / (held[0] + 0.5))
+    return (np.sign(ratio) * np.maximum(0, np.abs(ratio) - error)).astype(np.float32)
+
+
 class QualityModel:
     """Encoder, gated attention and classifier."""
 
-    def __init__(self, features: int, seed: int = 0):
+    def __init__(self, features: int, words: np.ndarray, seed: int = 0):
+        self.words = words
         rng = np.random.default_rng(seed)
         draw = lambda *shape: rng.normal(0, shape[0] ** -0.5, shape)
         self.mean, self.scale = np.zeros(features), np.ones(features)
@@ -123,22 +172,37 @@ class QualityModel:
         return self
 
     def score(self, texts: list[str]) -> np.ndarray:
-        return self.forward(*passage_features(texts))[-1]
+        return self.forward(*all_features(texts, self.words))[-1]
 
 
 def fit(sample: DataFrame) -> QualityModel:
-    """The network fitted on ``sample`` (``doc_id``, ``text``, ``label``); untrained if that is empty."""
-    rows = sample.toPandas().sort_values("doc_id", ignore_index=True)
-    features, firsts, n = [], [], 0
-    for begin, end in text_chunks(rows["text"].tolist()):
-        own, first = passage_features(rows["text"][begin:end].tolist())
-        features.append(own)
-        firsts.append(first + n)
-        n += len(own)
-    model = QualityModel(passage_features([""])[0].shape[1])
-    if not features:
+    """The network fitted on ``sample`` (``doc_id``, ``text``, ``label``); untrained if that is empty.
+
+    Texts stay with the tasks; counts per word slot and the features of passages are fetched. Words are weighed by the
+    other folds, so that the network learns how far to trust them.
+    """
+    fold = F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int").alias("fold")
+    sample = materialise(sample.select("doc_id", fold, F.col("label").cast("int").alias("label"), F.coalesce("text", F.lit("")).alias("text")), "labelled-texts")
+    held, totals = documents_holding(sample)
+    weights = [word_weights(held.sum(axis=0) - held[k], totals.sum(axis=0) - totals[k]) for k in range(FOLDS)]
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for k, rows in batch.groupby("fold"):
+                texts = rows["text"].tolist()
+                for begin, end in text_chunks(texts):
+                    features, first = all_features(texts[begin:end], weights[k])
+                    own = [part.ravel().tolist() for part in np.split(features, first[1:])]
+                    yield rows[["doc_id", "label"]].iloc[begin:end].assign(features=own)
+
+    rows = sample.mapInPandas(encode, "doc_id long, label int, features array<float>").toPandas().sort_values("doc_id", kind="stable")
+    n = all_features([""], weights[0])[0].shape[1]
+    model = QualityModel(n, word_weights(held.sum(axis=0), totals.sum(axis=0)))
+    if rows.empty:
         return model
-    return model.fit(np.concatenate(features), np.concatenate(firsts), rows["label"].to_numpy(dtype=float))
+    documents = [np.asarray(own, dtype=np.float32).reshape(-1, n) for own in rows["features"]]
+    first = np.concatenate([[0], np.cumsum([len(own) for own in documents])[:-1]])
+    return model.fit(np.concatenate(documents), first, rows["label"].to_numpy(dtype=float))
 
 
 def quality(model: QualityModel, text: Column) -> Column:

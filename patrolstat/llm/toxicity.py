@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from patrolstat.llm.corpus import code_points, id_remainder, labelled_sample, text_chunks
 from patrolstat.sources import read_table
+from patrolstat.sources.workspace import materialise
 
 #: Characters that the models tell apart: 0 for all that aren't letters, then these, then one for every other letter.
 LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóôõöøœùúûüýßąćęłńśżğış"[:62]
@@ -78,8 +79,8 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True)).astype(np.float32)
 
 
-def restore_word(word: str, model: np.ndarray) -> str:
-    """The likeliest clean reading of a disguised word."""
+def restore_word(word: str, model: np.ndarray, spaced: bool = False) -> str:
+    """The likeliest clean reading of a disguised word; one that was ``spaced`` may turn out to be several."""
     lattice = []
     body = word.rstrip("!") or word
     # Characters that stand for one and the same letter make a run, whether changed or not.
@@ -90,6 +91,8 @@ def restore_word(word: str, model: np.ndarray) -> str:
             cheapest = max(readings, key=lambda r: r[0][1])
             readings = [[(letter * n, cost) for letter, cost in cheapest for n in (1, 2)]]
         lattice += readings
+        if spaced:
+            lattice.append([("", 0.0), (" ", CHANGE_COST)])
     if len(body) < len(word):
         lattice.append([("i", CHANGE_COST), (" ", 0.0)])  # an exclamation mark may be just that
     codes = letter_codes()
@@ -114,7 +117,7 @@ def restore_text(text: str, model: np.ndarray) -> str:
 
     def clean(found: re.Match) -> str:
         word = found["spaced"][::2] if found["spaced"] else found["word"]
-        return restore_word(word, model) if any(map(str.isalpha, word)) else found[0]
+        return restore_word(word, model, bool(found["spaced"])) if any(map(str.isalpha, word)) else found[0]
 
     return DISGUISED.sub(clean, text)
 
@@ -192,32 +195,50 @@ def evidence(texts: list[str], letters: np.ndarray, weights: np.ndarray) -> np.n
 
 
 def fit(docs: DataFrame, sample: DataFrame) -> ToxicityModel:
-    """The letter model of all ``docs`` and a classifier fitted on ``sample`` (``doc_id``, ``text``, ``label``)."""
+    """The letter model of all ``docs`` and a classifier fitted on ``sample`` (``doc_id``, ``text``, ``label``).
+
+    Texts stay with the tasks; counts per word beginning and four numbers per text are fetched.
+    """
     letters = letter_model(docs)
-    rows = sample.toPandas().sort_values("doc_id", ignore_index=True)
-    fold = rows.index.to_numpy() % FOLDS
-    held = np.stack([documents_holding(rows[fold == k], letters) for k in range(FOLDS)])
-    totals = np.array([np.bincount(rows["label"][fold == k], minlength=2) for k in range(FOLDS)], dtype=float)
+    fold = F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int").alias("fold")
+    sample = materialise(sample.select(fold, F.col("label").cast("int").alias("label"), "text"), "labelled-texts")
+    held, totals = documents_holding(sample, letters)
     # Each fold is weighed by the others, so that the chance of evidence by accident is learned too.
-    own = [np.ones((0, 4))]
-    for k in range(FOLDS):
-        weights = word_weights(held.sum(axis=0) - held[k], totals.sum(axis=0) - totals[k])
-        texts = rows["text"][fold == k].tolist()
-        own += [evidence(texts[begin:end], letters, weights) for begin, end in text_chunks(texts)]
-    labels = np.concatenate([rows["label"][fold == k] for k in range(FOLDS)]).astype(float)
-    return ToxicityModel(letters, word_weights(held.sum(axis=0), totals.sum(axis=0)), logistic(np.concatenate(own), labels))
-
-
-def documents_holding(rows: pd.DataFrame, letters: np.ndarray) -> np.ndarray:
-    """How many texts of either label hold each word beginning."""
-    held = np.zeros((2, 1 << SLOTS_LOG2), dtype=np.int32)
-    for label, texts in rows.groupby("label")["text"]:
-        texts = texts.tolist()
-        for begin, end in text_chunks(texts):
-            slots, owner = restored_words(texts[begin:end], letters)
-            pairs = np.unique(owner.astype(np.int64) << SLOTS_LOG2 | slots)
-            held[int(label)] += np.bincount(pairs & (1 << SLOTS_LOG2) - 1, minlength=1 << SLOTS_LOG2)
-    return held
+    weights = np.stack([word_weights(held.sum(axis=0) - held[k], totals.sum(axis=0) - totals[k]) for k in range(FOLDS)])
+
+    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for k, rows in batch.groupby("fold"):
+                texts = rows["text"].tolist()
+                for begin, end in text_chunks(texts):
+                    own = pd.DataFrame(evidence(texts[begin:end], letters, weights[k]), columns=["one", "strongest", "all", "length"])
+                    yield own.assign(label=rows["label"].iloc[begin:end].to_numpy())
+
+    own = sample.mapInPandas(weigh, "one double, strongest double, all double, length double, label int").toPandas()
+    own = own.sort_values(list(own.columns))  # the same sums, whatever the order in which tasks end
+    calibration = logistic(own.drop(columns="label").to_numpy(), own["label"].to_numpy(dtype=float))
+    return ToxicityModel(letters, word_weights(held.sum(axis=0), totals.sum(axis=0)), calibration)
+
+
+def documents_holding(sample: DataFrame, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By fold and label, how many texts hold each word beginning, and how many there are."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for (fold, label), rows in batch.groupby(["fold", "label"]):
+                texts = rows["text"].tolist()
+                for begin, end in text_chunks(texts):
+                    slots, owner = restored_words(texts[begin:end], letters)
+                    pairs = np.unique(owner.astype(np.int64) << SLOTS_LOG2 | slots)
+                    slot, n = np.unique(pairs & (1 << SLOTS_LOG2) - 1, return_counts=True)
+                    # Slot -1 counts the texts themselves.
+                    yield pd.DataFrame({"fold": fold, "label": label, "slot": np.append(slot, -1), "n": np.append(n, end - begin)})
+
+    counts = sample.mapInPandas(count, "fold int, label int, slot long, n long").groupBy("fold", "label", "slot").agg(F.sum("n").alias("n"))
+    rows = counts.toPandas()  # as many rows as there are slots at most, for each fold and label
+    held = np.zeros((FOLDS, 2, (1 << SLOTS_LOG2) + 1), dtype=np.int32)
+    held[rows["fold"].to_numpy(int), rows["label"].to_numpy(int), rows["slot"].to_numpy(int)] = rows["n"].to_numpy(int)
+    return held[..., :-1], held[..., -1].astype(float)
 
 
 def word_weights(held: np.ndarray, totals: np.ndarray) -> np.ndarray:

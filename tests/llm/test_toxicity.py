@@ -21,4 +21,5 @@ def test_short_and_trailing_disguises_are_read(model):
     restored = lambda text: toxicity.restore_text(text, model.letters)
     assert restored("an a$$ here") == "an ass here"
     assert restored("so b a d now") == "so bad now"
+    assert restored("you are a l o s e r") == "you are a loser"
     assert restored("in 1999 or 1 2 3, 50+") == "in 1999 or 1 2 3, 50+"
