@@ -86,3 +86,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.join(F.broadcast(chosen), "doc_id")  # of ``rows`` short rows at most
+
+
+def slot_counts(counts: DataFrame, folds: int, slots: int, least: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of ``counts`` (``fold``, ``label``, ``slot``, ``n``) by fold, label and slot, and those of slot -1 on their own.
+
+    Slots with fewer than ``least`` for label 1 over all folds are left at 0. One row for each other slot passes through the driver.
+    """
+    parts = [(fold, label) for fold in range(folds) for label in (0, 1)]
+    own = lambda fold, label: F.sum(F.when((F.col("fold") == fold) & (F.col("label") == label), F.col("n")).otherwise(0)).cast("int")
+    rows = counts.groupBy("slot").agg(*(own(*part).alias(f"n{k}") for k, part in enumerate(parts)))
+    enough = sum(F.col(f"n{k}") for k, (_, label) in enumerate(parts) if label) >= least
+    rows = rows.where(enough | (F.col("slot") == -1)).toArrow()
+    held = np.zeros((len(parts), slots + 1), dtype=np.int32)
+    for k in range(len(parts)):
+        held[k, rows["slot"].to_numpy()] = rows[f"n{k}"].to_numpy()
+    held = held.reshape(folds, 2, -1)
+    return held[..., :-1], held[..., -1].astype(float)

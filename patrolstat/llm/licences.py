@@ -98,7 +98,7 @@ IDENTIFIED = {name: f"spdx-{name}" for name, _ in RULES if not name.startswith("
 SENTENCES |= {sentence: re.sub("[^a-z0-9]+", " ", f"spdx license identifier {name.lower()}") for name, sentence in IDENTIFIED.items()}
 RULES += tuple(IDENTIFIED.items())
 #: Every known sentence holds one of these words; texts without any aren't cut up.
-TELLTALE = r"(?i)licen[sc]e|permission|warrant|redistribut|endorse|rights\s+reserved|public\s+domain"
+TELLTALE = r"(?i)licen[sc]e|permission|warrant|redistribut|endorse|rights\s+reserved|public\W+(?:\w+\W+)?domain"
 #: Where a known sentence may begin or end: after punctuation, at blank lines, and before lines with a capital or a comment sign.
 SENTENCE_END = r"""(?<=[.;:!?])\s+|\n\s*\n|\n(?=\s*[A-Z*#/%;!'"|<>-])"""
 #: Comment signs that are words.

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstat.llm.corpus import code_points, id_remainder, labelled_sample, letter_fold, text_chunks, word_hashes
+from patrolstat.llm.corpus import code_points, id_remainder, labelled_sample, letter_fold, slot_counts, text_chunks, word_hashes
 from patrolstat.sources import read_table
 from patrolstat.sources.workspace import materialise
 
@@ -104,11 +104,7 @@ def documents_holding(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                     # Slot -1 counts the texts themselves.
                     yield pd.DataFrame({"fold": fold, "label": label, "slot": np.append(slot, -1), "n": np.append(n, end - begin)})
 
-    counts = sample.mapInPandas(count, "fold int, label int, slot long, n long").groupBy("fold", "label", "slot").agg(F.sum("n").alias("n"))
-    rows = counts.toPandas()  # as many rows as there are slots at most, for each fold and label
-    held = np.zeros((FOLDS, 2, (1 << WORD_LG_SLOTS) + 1))
-    held[rows["fold"].to_numpy(int), rows["label"].to_numpy(int), rows["slot"].to_numpy(int)] = rows["n"].to_numpy(float)
-    return held[..., :-1], held[..., -1]
+    return slot_counts(sample.mapInPandas(count, "fold int, label int, slot long, n long"), FOLDS, 1 << WORD_LG_SLOTS)
 
 
 def word_weights(held: np.ndarray, totals: np.ndarray) -> np.ndarray:

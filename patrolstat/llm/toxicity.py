@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstat.llm.corpus import code_points, id_remainder, labelled_sample, text_chunks
+from patrolstat.llm.corpus import code_points, id_remainder, labelled_sample, slot_counts, text_chunks
 from patrolstat.sources import read_table
 from patrolstat.sources.workspace import materialise
 
@@ -45,6 +45,8 @@ SLOTS_LOG2 = 20
 #: Labelled documents that the classifier is fitted on at most.
 TRAINING_ROWS = 12_000
 STRONG = 2.0
+#: Toxic texts that must hold a word beginning for it to count.
+LEAST_TEXTS = 2
 FOLDS = 3
 
 
@@ -221,7 +223,7 @@ def fit(docs: DataFrame, sample: DataFrame) -> ToxicityModel:
 
 
 def documents_holding(sample: DataFrame, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """By fold and label, how many texts hold each word beginning, and how many there are."""
+    """By fold and label, how many texts hold each word beginning that may count, and how many texts there are."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -234,11 +236,7 @@ def documents_holding(sample: DataFrame, letters: np.ndarray) -> tuple[np.ndarra
                     # Slot -1 counts the texts themselves.
                     yield pd.DataFrame({"fold": fold, "label": label, "slot": np.append(slot, -1), "n": np.append(n, end - begin)})
 
-    counts = sample.mapInPandas(count, "fold int, label int, slot long, n long").groupBy("fold", "label", "slot").agg(F.sum("n").alias("n"))
-    rows = counts.toPandas()  # as many rows as there are slots at most, for each fold and label
-    held = np.zeros((FOLDS, 2, (1 << SLOTS_LOG2) + 1), dtype=np.int32)
-    held[rows["fold"].to_numpy(int), rows["label"].to_numpy(int), rows["slot"].to_numpy(int)] = rows["n"].to_numpy(int)
-    return held[..., :-1], held[..., -1].astype(float)
+    return slot_counts(sample.mapInPandas(count, "fold int, label int, slot long, n long"), FOLDS, 1 << SLOTS_LOG2, LEAST_TEXTS)
 
 
 def word_weights(held: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -246,7 +244,7 @@ def word_weights(held: np.ndarray, totals: np.ndarray) -> np.ndarray:
     clean, toxic = held
     ratio = np.log((toxic + 0.5) / (totals[1] + 1)) - np.log((clean + 0.5) / (totals[0] + 1))
     weights = np.maximum(0, ratio - np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5)))
-    weights[(toxic < 2) | (np.arange(len(weights)) == 0)] = 0
+    weights[(toxic < LEAST_TEXTS) | (np.arange(len(weights)) == 0)] = 0
     return weights.astype(np.float32)
 
 
