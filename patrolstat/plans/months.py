@@ -46,7 +46,7 @@ def peak_months(incidents: DataFrame, n: int = 3, date_col: str = "date_occ") ->
     )
 
 
-# Spark SQL of the busiest-months report over a view of the raw incidents.
+# Spark SQL of the busiest-months report over the raw incidents, which are passed to it by name.
 PEAK_MONTHS_SPARK_SQL = """
 SELECT year, month, crime_total, ranking
 FROM (
@@ -55,7 +55,7 @@ FROM (
     FROM (
         SELECT year(try_to_timestamp(date_occ, 'MM/dd/yyyy hh:mm:ss a')) AS year,
                month(try_to_timestamp(date_occ, 'MM/dd/yyyy hh:mm:ss a')) AS month
-        FROM {view}
+        FROM {incidents}
     ) AS dated
     GROUP BY year, month
 ) AS ranked
@@ -64,10 +64,9 @@ ORDER BY year ASC, crime_total DESC, month ASC
 """
 
 
-def peak_months_sql(spark: SparkSession, incidents: DataFrame, n: int = 3, view: str = "incidents") -> DataFrame:
-    """:func:`peak_months` as one SQL statement over ``incidents`` registered as the temp view ``view``."""
-    incidents.createOrReplaceTempView(view)
-    return spark.sql(PEAK_MONTHS_SPARK_SQL.format(view=view, n=int(n)))
+def peak_months_sql(spark: SparkSession, incidents: DataFrame, n: int = 3) -> DataFrame:
+    """:func:`peak_months` as one SQL statement over ``incidents``; the session's own views stay as they are."""
+    return spark.sql(PEAK_MONTHS_SPARK_SQL, incidents=incidents, n=int(n))
 
 
 def yearly_totals(incidents: DataFrame, date_col: str = "date_occ") -> DataFrame:

@@ -56,3 +56,13 @@ def test_busiest_days_order(spark):
     rows = df.collect()
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
     assert all(isinstance(r["day"], dt.date) for r in rows)
+
+
+def test_sql_form_leaves_views_alone(spark):
+    spark.range(3).createOrReplaceTempView("incidents")
+    try:
+        incidents = spark.createDataFrame([("01/05/2015 12:00:00 AM",)], "date_occ string")
+        assert [tuple(r) for r in months.peak_months_sql(spark, incidents).collect()] == [(2015, 1, 1, 1)]
+        assert spark.table("incidents").count() == 3
+    finally:
+        spark.catalog.dropTempView("incidents")
