@@ -2,9 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+# Partition folders that a task writes to at once; rows of further ones are sorted first.
+OPEN_PARTITIONS = 64
+
+
+@contextmanager
+def unsorted_partitions(spark: SparkSession) -> Iterator[None]:
+    """Within it, tasks write to few partition folders at once instead of sorting all their rows by partition first."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, OPEN_PARTITIONS)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
 def write_parquet(
@@ -39,4 +55,5 @@ def write_parquet(
         writer = writer.option("parquet.block.size", row_group_bytes)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with unsorted_partitions(df.sparkSession) if partition_by and not sort_within else nullcontext():
+        writer.parquet(path)

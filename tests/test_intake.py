@@ -2,6 +2,10 @@
 
 import os
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from patrolstat.plans.extracts import write_year_store
 from patrolstat.plans.intake import add_delivery, delivery_counts
 from patrolstat.sources import drop_scratch, read_table, scratch_path
 from patrolstat.sources.workspace import materialise
@@ -25,3 +29,17 @@ def test_scratch_data_goes_in_one_step(spark):
     drop_scratch(spark)
     assert not os.path.exists(scratch) and os.path.exists(os.path.dirname(scratch))
     assert materialise(spark.range(3), "numbers").count() == 3
+
+
+@pytest.mark.parametrize("write", [write_year_store])
+def test_rows_are_not_sorted_to_write_them_by_year(spark, tmp_path, monkeypatch, write):
+    name, seen, parquet = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(name)
+
+    def written(writer, path):
+        seen.append(int(spark.conf.get(name)))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", written)
+    write(read_table(spark, folder("sf0.001"), "incidents"), str(tmp_path / "store"))
+    assert seen[0] > 20 and spark.conf.get(name) == before
