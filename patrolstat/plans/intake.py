@@ -8,7 +8,7 @@ from patrolstat.functions.codes import integer_text
 from patrolstat.functions.dates import as_timestamp, valid_hhmm
 from patrolstat.plans.extracts import incidents_typed, with_occurrence_timestamp
 from patrolstat.plans.profiles import DUCK_AREA_NO, DUCK_DATE_OCC
-from patrolstat.sources.parquet import write_parquet
+from patrolstat.sources.parquet import unsorted_partitions, write_parquet
 from patrolstat.sources.tables import read_parquet, read_table
 from patrolstat.sources.workspace import scratch_path
 
@@ -58,7 +58,8 @@ def add_delivery(incidents: DataFrame, store: str, delivery: str) -> bool:
     if done.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(done):
         return False
     typed = with_occurrence_timestamp(incidents).withColumn("year", F.year("date_occ")).withColumn("delivery", F.lit(delivery))
-    typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "delivery").parquet(store)
+    with unsorted_partitions(spark):
+        typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "delivery").parquet(store)
     spark.range(1).write.mode("overwrite").parquet(mark)
     return True
 

@@ -31,7 +31,7 @@ def test_scratch_data_goes_in_one_step(spark):
     assert materialise(spark.range(3), "numbers").count() == 3
 
 
-@pytest.mark.parametrize("write", [write_year_store])
+@pytest.mark.parametrize("write", [write_year_store, lambda incidents, store: add_delivery(incidents, store, "first")])
 def test_rows_are_not_sorted_to_write_them_by_year(spark, tmp_path, monkeypatch, write):
     name, seen, parquet = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
     before = spark.conf.get(name)
