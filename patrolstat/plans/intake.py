@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from patrolstat.functions.codes import integer_text
 from patrolstat.functions.dates import as_timestamp, valid_hhmm
+from patrolstat.operators.aggregates import count_by
+from patrolstat.operators.joins import fits_rows
 from patrolstat.plans.extracts import incidents_typed, with_occurrence_timestamp
 from patrolstat.plans.profiles import DUCK_AREA_NO, DUCK_DATE_OCC
 from patrolstat.sources.parquet import unsorted_partitions, write_parquet
 from patrolstat.sources.tables import read_parquet, read_table
-from patrolstat.sources.workspace import scratch_path
+from patrolstat.sources.workspace import materialise, scratch_path
+
+# Fingerprints of repeated rows that each task can look up, at some 50 bytes each.
+MOST_REPEATED = 5_000_000
 
 
 def with_reasons(incidents: DataFrame) -> DataFrame:
@@ -29,14 +34,23 @@ def clean_incident_load(incidents: DataFrame, accepted: str, quarantine: str) ->
 
     Quarantined rows stay as received and carry their ``reasons``. Earlier
     output at both paths is replaced. Returns ``dr_no``, ``copies`` and
-    ``reasons`` of all rows written. Copies always share their reasons, so rows
-    are sorted out before they are counted and each is shuffled once.
+    ``reasons`` of all rows written. Only rows whose fingerprint occurs several
+    times are shuffled and compared in full, or all if those are too many to look up.
     """
     spark, columns = incidents.sparkSession, incidents.columns
     judged = with_reasons(incidents)
+    fingerprint = F.xxhash64(*columns).alias("fingerprint")
+    repeated = count_by(incidents.select(fingerprint), "fingerprint", name="rows").where("rows > 1").select("fingerprint")
+    repeated = materialise(repeated, "repeated-rows")
+    few = fits_rows(repeated, MOST_REPEATED)
 
     def once(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*columns, "reasons").agg(F.count(F.lit(1)).alias("copies"))
+        single, several = None, rows
+        if few:
+            marked = rows.withColumn("fingerprint", fingerprint)
+            single, several = (marked.join(F.broadcast(repeated), "fingerprint", how).drop("fingerprint") for how in ("left_anti", "left_semi"))
+        counted = several.groupBy(*columns, "reasons").agg(F.count(F.lit(1)).alias("copies"))
+        return counted if single is None else single.withColumn("copies", F.lit(1).cast("bigint")).unionByName(counted)
 
     write_parquet(incidents_typed(once(judged.where(F.size("reasons") == 0)).drop("reasons")), accepted)
     write_parquet(once(judged.where(F.size("reasons") > 0)), quarantine)

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from patrolstat.plans import intake
 from patrolstat.plans.extracts import write_year_store
 from patrolstat.plans.intake import add_delivery, delivery_counts
 from patrolstat.sources import drop_scratch, read_table, scratch_path
@@ -43,3 +44,16 @@ def test_rows_are_not_sorted_to_write_them_by_year(spark, tmp_path, monkeypatch,
     monkeypatch.setattr(DataFrameWriter, "parquet", written)
     write(read_table(spark, folder("sf0.001"), "incidents"), str(tmp_path / "store"))
     assert seen[0] > 20 and spark.conf.get(name) == before
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_repeated_rows_are_counted_whether_few_or_many(spark, tmp_path, monkeypatch, most):
+    """Made-up rows: one comes three times, one twice without a date, and two differ in a missing text only."""
+    monkeypatch.setattr(intake, "MOST_REPEATED", most)
+    day = "01/02/2015 12:00:00 AM"
+    rows = [(1, "a", day)] * 3 + [(2, "a", None)] * 2 + [(3, None, day), (3, "a", day)]
+    incidents = spark.createDataFrame(rows, "dr_no long, location string, date_occ string").selectExpr(
+        "*", f"'{day}' as date_rptd", "100 as time_occ", "'07' as area", "34.0D as lat", "-118.0D as lon"
+    )
+    found = intake.clean_incident_load(incidents, f"{tmp_path}/accepted", f"{tmp_path}/quarantine")
+    assert sorted(map(tuple, found.collect())) == [(1, 3, []), (2, 2, ["date"]), (3, 1, []), (3, 1, [])]
