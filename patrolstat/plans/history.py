@@ -14,6 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from patrolstat.sources.parquet import write_parquet
 from patrolstat.sources.tables import read_parquet
 
+# Records are worked out in tasks of about so many receipts, which bounds their memory.
+RECEIPTS_PER_TASK = 250_000
+
+
+def _by_record(rows: DataFrame, receipts: int) -> DataFrame:
+    """``rows`` brought together by record, in as many tasks as that number of ``receipts`` needs."""
+    return rows.repartition(receipts // RECEIPTS_PER_TASK + 1, "dr_no")
+
 
 def status_versions(receipts: DataFrame) -> DataFrame:
     """Versions of each record from its ``receipts`` (``dr_no``, ``status``, ``received`` day).
@@ -36,7 +44,7 @@ def status_versions(receipts: DataFrame) -> DataFrame:
 
 def start_history(receipts: DataFrame, path: str) -> None:
     """Write the versions of all ``receipts`` to ``path``, ordered by the day they begin so that early days read less."""
-    write_parquet(status_versions(receipts), path, sort_within=["valid_from"])
+    write_parquet(status_versions(_by_record(receipts, receipts.count())), path, sort_within=["valid_from"])
 
 
 def extend_history(spark: SparkSession, path: str, receipts: DataFrame, new_path: str) -> None:
@@ -45,9 +53,11 @@ def extend_history(spark: SparkSession, path: str, receipts: DataFrame, new_path
     Only records with new receipts are worked out again; the others are copied.
     """
     history = read_parquet(spark, path)
+    size = receipts.count() + (history.agg(F.sum(F.size("received"))).first()[0] or 0)
+    history, receipts = _by_record(history, size), _by_record(receipts.select("dr_no", "status", "received"), size)
     changed = receipts.select("dr_no").distinct()
     again = history.join(changed, "dr_no", "left_semi").select("dr_no", "status", F.explode("received").alias("received"))
-    versions = status_versions(again.unionByName(receipts.select("dr_no", "status", "received")))
+    versions = status_versions(_by_record(again.unionByName(receipts), size))
     write_parquet(history.join(changed, "dr_no", "left_anti").unionByName(versions), new_path, sort_within=["valid_from"])
 
 
