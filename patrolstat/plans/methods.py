@@ -9,6 +9,8 @@ from patrolstat.sources.tables import read_table
 
 # A combination is listed if it occurs in at least one of this many incidents.
 ONE_IN = 10_000
+# Incidents whose codes a task holds while sets are searched for.
+INCIDENTS_PER_TASK = 250_000
 
 
 def mo_code_patterns(incidents: DataFrame, one_in: int = ONE_IN) -> DataFrame:
@@ -22,7 +24,8 @@ def mo_code_patterns(incidents: DataFrame, one_in: int = ONE_IN) -> DataFrame:
     n = facts.count()
     # Half an incident below the least count, so that rounding of the share can't raise it.
     share = (-(-n // one_in) - 0.5) / n if n else 1.0
-    found = FPGrowth(itemsCol="codes", minSupport=share).fit(facts).freqItemsets
+    shared_out = facts.repartition(max(n // INCIDENTS_PER_TASK + 1, facts.sparkSession.sparkContext.defaultParallelism))
+    found = FPGrowth(itemsCol="codes", minSupport=share).fit(shared_out).freqItemsets
     found = found.select(F.array_sort("items").alias("codes"), F.col("freq").alias("incidents"))
     alone = found.where(F.size("codes") == 1).select(F.col("codes")[0].alias("code"), F.col("incidents").alias("holders"))
     sets = found.where(F.size("codes") > 1)
