@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from patrolstat.functions.dates import as_timestamp
 from patrolstat.plans.profiles import DUCK_DATE_OCC
@@ -17,13 +17,20 @@ def official_totals(incidents: DataFrame) -> DataFrame:
     ``level`` names the columns that a row is about, joined by ``+``, or is
     ``total``; it tells a total over all years from the records without a
     usable date. A record counts once in every row it belongs to, so totals
-    can be lower than the sum of their parts. Copies of a row are dropped within
-    each task, and counting is spread by report number, the grand total's too.
+    can be lower than the sum of their parts. Most records belong to one
+    combination only: their first copy is simply counted. Only the numbers of
+    the others have to be told apart in each total.
     """
     year = F.year(as_timestamp(incidents, "date_occ")).alias("year")
-    facts = incidents.select("dr_no", "area_name", "crm_cd", year).distinct()
+    record, combination = Window.partitionBy("dr_no").orderBy(*KEYS), F.struct(*KEYS)
+    every = record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    facts = incidents.select("dr_no", "area_name", "crm_cd", year).withColumns({
+        "copy": F.row_number().over(record), "one": F.first(combination).over(every).eqNullSafe(F.last(combination).over(every)),
+    })
+    alone = F.count_if(F.col("one") & (F.col("copy") == 1) & F.col("dr_no").isNotNull())
+    records = alone + F.count_distinct(F.when(~F.col("one"), F.col("dr_no")))
     named = F.concat_ws("+", *(F.when(F.grouping(key) == 0, key) for key in KEYS))
-    totals = facts.cube(*KEYS).agg(F.when(named == "", "total").otherwise(named).alias("level"), F.count_distinct("dr_no").alias("records"))
+    totals = facts.cube(*KEYS).agg(F.when(named == "", "total").otherwise(named).alias("level"), records.alias("records"))
     return totals.select("level", *KEYS, "records")
 
 
