@@ -24,9 +24,10 @@ running.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patrolstat.functions.dates import as_timestamp, in_year
@@ -47,6 +48,18 @@ BURST_DAYS = 7
 _AVAILABLE_NOW = {"availableNow": True}
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started within it keep their running state on disk, for states that grow with the input."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def incident_stream(
     spark: SparkSession,
     inbox: str,
@@ -175,22 +188,25 @@ def stream_report_bursts(
 ) -> StreamingQuery:
     """Keep a snapshot at ``sink`` of the bursts of reports at one address: at least ``least`` with at most ``days`` between neighbours.
 
-    The running state is one session per burst and place, with its report
-    numbers, so that re-sent copies add nothing. A late report extends a session or joins two.
+    The running state is the report numbers of each day and place, so that
+    re-sent copies add nothing and a place that never rests has no ever longer
+    list. Each snapshot joins the days to runs anew, as a late report may extend a run or join two.
     """
     day = F.to_date(as_timestamp(stream, "date_rptd"))
     reports = stream.select("location", "area_name", "dr_no", day.alias("day")).where("day is not null")
-    # Half a day more, so that days of 23 or 25 hours make no difference.
-    session = F.session_window(F.col("day").cast("timestamp"), f"{24 * days + 12} hours")
-    runs = reports.groupBy("location", "area_name", session.alias("session")).agg(
-        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.collect_set("dr_no").alias("dr_nos")
-    )
+    daily = reports.groupBy("location", "area_name", "day").agg(F.collect_set("dr_no").alias("dr_nos"))
 
     def bursts(batch: DataFrame) -> DataFrame:
-        counted = batch.withColumn("reports", F.size("dr_nos").cast("long")).where(F.col("reports") >= least)
-        return counted.select("location", "area_name", "first_day", "last_day", "reports")
-
-    return _snapshots(runs, sink, checkpoint, trigger, finish=bursts)
+        place = Window.partitionBy("location", "area_name").orderBy("day")
+        opens = F.coalesce(F.datediff("day", F.lag("day").over(place)) > days, F.lit(True))
+        first_day = F.max(F.when(F.col("opens"), F.col("day"))).over(place)
+        runs = batch.withColumn("opens", opens).withColumn("first_day", first_day)
+        numbers = runs.select("location", "area_name", "first_day", "day", F.explode_outer("dr_nos").alias("dr_no"))
+        counted = numbers.groupBy("location", "area_name", "first_day").agg(F.max("day").alias("last_day"), F.count_distinct("dr_no").alias("reports"))
+        return counted.where(F.col("reports") >= least).select("location", "area_name", "first_day", "last_day", "reports")
+
+    with _state_on_disk(stream.sparkSession):
+        return _snapshots(daily, sink, checkpoint, trigger, finish=bursts)
 
 
 def stream_surge_alerts(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
