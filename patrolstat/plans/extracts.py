@@ -56,7 +56,8 @@ def extract_year(incidents: DataFrame, path: str, year: int | None = 2015, files
 
     Earlier output at ``path`` is replaced. ``files=1`` gives a single data
     file; only the write runs in that many tasks, the scan keeps its
-    parallelism. Use ``files=None`` for large extracts.
+    parallelism. The rows of a single file are kept in a scratch folder before
+    that. Use ``files=None`` for large extracts.
     """
     typed = with_occurrence_timestamp(incidents)
     if year is not None:

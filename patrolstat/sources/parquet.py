@@ -7,6 +7,8 @@ from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patrolstat.sources.workspace import materialise
+
 # Partition folders that a task writes to at once; rows of further ones are sorted first.
 OPEN_PARTITIONS = 64
 
@@ -34,10 +36,11 @@ def write_parquet(
 ) -> None:
     """Write ``df`` as Parquet.
 
-    ``files=n`` asks for ``n`` data files. It uses ``repartition`` rather than
-    ``coalesce``, so the scan and transformation upstream keep their
-    parallelism and only the final write runs in ``n`` tasks. Leave it unset
-    for large outputs.
+    ``files=n`` asks for ``n`` data files. The scan and transformation
+    upstream keep their parallelism and only the final write runs in ``n``
+    tasks. Leave it unset for large outputs. All rows of a single file pass
+    through one task. They are first written to a scratch folder by many, since
+    that task then reads compressed columns, far fewer bytes than shuffled rows.
 
     ``partition_by`` writes one sub-folder per value (``year=2015/``), which
     later lets readers prune whole partitions. ``sort_within`` sorts each task's
@@ -46,7 +49,9 @@ def write_parquet(
     ``row_group_bytes`` makes these smaller or larger than the 128 MB they have
     by default.
     """
-    if files is not None:
+    if files == 1:
+        df = materialise(df, "single-file").coalesce(1)
+    elif files is not None:
         df = df.repartition(files)
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)

@@ -7,12 +7,12 @@ import time
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameWriter, functions as F
 
 from patrolstat.functions.dates import in_year
 from patrolstat.functions.geodesic_udf import geodesic_km
 from patrolstat.plans import cohorts, extracts, profiles, stations, timeline
-from patrolstat.sources import read_table, scratch_path
+from patrolstat.sources import read_table, scratch_path, write_parquet
 from patrolstat.streaming import read_snapshot
 from tests.conftest import folder
 
@@ -60,6 +60,20 @@ def test_year_extract_is_one_file_and_replaces_earlier_output(spark):
     assert len(spark.read.parquet(path).inputFiles()) == 1
 
 
+@pytest.mark.parametrize("rows", [0, 20_000])
+def test_single_file_is_joined_from_compressed_columns(spark, tmp_path, monkeypatch, rows):
+    written, save = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, *args: written.append(writer._df) or save(writer, *args))
+    df = spark.range(0, 20_000, 1, 4).where(F.col("id") < rows).select("id", F.concat(F.lit("STREET "), F.col("id") % 50).alias("location"))
+    write_parquet(df, str(tmp_path / "rows"), files=1)
+    assert [part.rdd.getNumPartitions() for part in written] == [4, 1]
+    assert "Exchange" not in written[-1]._jdf.queryExecution().executedPlan().toString()
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    (file,) = (tmp_path / "rows").glob("*.parquet")
+    assert sum(os.path.getsize(name.removeprefix("file://")) for name in written[-1].inputFiles()) < 2 * file.stat().st_size + 4_000
+    assert stored.dtypes == df.dtypes and sorted(stored.collect()) == df.collect()
+
+
 def test_year_bounds_follow_the_session_zone(spark):
     stamps = spark.sql("SELECT explode(array('2014-12-31 23:59:59','2015-01-01 00:00:00','2015-12-31 23:59:59','2016-01-01 00:00:00')) AS t")
     zone = os.environ["TZ"]
