@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from patrolstat.functions.codes import integer_text
 from patrolstat.functions.dates import as_timestamp, valid_hhmm
@@ -42,18 +42,21 @@ def clean_incident_load(incidents: DataFrame, accepted: str, quarantine: str) ->
     fingerprint = F.xxhash64(*columns).alias("fingerprint")
     repeated = count_by(incidents.select(fingerprint), "fingerprint", name="rows").where("rows > 1").select("fingerprint")
     repeated = materialise(repeated, "repeated-rows")
-    few = fits_rows(repeated, MOST_REPEATED)
-
-    def once(rows: DataFrame) -> DataFrame:
-        single, several = None, rows
-        if few:
-            marked = rows.withColumn("fingerprint", fingerprint)
-            single, several = (marked.join(F.broadcast(repeated), "fingerprint", how).drop("fingerprint") for how in ("left_anti", "left_semi"))
-        counted = several.groupBy(*columns, "reasons").agg(F.count(F.lit(1)).alias("copies"))
-        return counted if single is None else single.withColumn("copies", F.lit(1).cast("bigint")).unionByName(counted)
-
-    write_parquet(incidents_typed(once(judged.where(F.size("reasons") == 0)).drop("reasons")), accepted)
-    write_parquet(once(judged.where(F.size("reasons") > 0)), quarantine)
+    fine, single = F.size("reasons") == 0, F.col("repeated").isNull()
+    if fits_rows(repeated, MOST_REPEATED):
+        known = F.broadcast(repeated.withColumn("repeated", F.lit(True)))
+        marked = judged.withColumn("fingerprint", fingerprint).join(known, "fingerprint", "left")
+        # The few rows to be quarantined or compared are set apart in one pass; only accepted single rows need another.
+        apart = materialise(marked.where(~fine | ~single), "rows-apart")
+    else:
+        marked = apart = judged.withColumn("repeated", F.lit(True))
+
+    def once(singles: DataFrame, kept: Column) -> DataFrame:
+        counted = apart.where(kept & ~single).groupBy(*columns, "reasons").agg(F.count(F.lit(1)).alias("copies"))
+        return singles.where(kept & single).select(*columns, "reasons", F.lit(1).cast("bigint").alias("copies")).unionByName(counted)
+
+    write_parquet(incidents_typed(once(marked, fine).drop("reasons")), accepted)
+    write_parquet(once(apart, ~fine), quarantine)
     usable = read_parquet(spark, accepted).select("dr_no", "copies", F.array().cast("array<string>").alias("reasons"))
     return usable.unionByName(read_parquet(spark, quarantine).select("dr_no", "copies", "reasons"))
 

@@ -57,3 +57,24 @@ def test_repeated_rows_are_counted_whether_few_or_many(spark, tmp_path, monkeypa
     )
     found = intake.clean_incident_load(incidents, f"{tmp_path}/accepted", f"{tmp_path}/quarantine")
     assert sorted(map(tuple, found.collect())) == [(1, 3, []), (2, 2, ["date"]), (3, 1, []), (3, 1, [])]
+
+
+def test_rows_are_read_once_each_to_find_repeats_set_odd_ones_apart_and_accept_the_rest(spark, tmp_path):
+    """Made-up rows: a usable and an unusable one come twice, one is empty, and two share a number."""
+    day, read = "01/02/2015 12:00:00 AM", spark.sparkContext.accumulator(0)
+    rows = [(1, "07", day, 100, 34.0)] * 2 + [(2, "07", day, 2500, 34.0)] * 2 + [(None,) * 5, (3, "7", day, 100, 34.0), (3, "x", day, 100, 0.0)]
+
+    def received(row):
+        read.add(1)
+        return row
+
+    schema = "dr_no long, area string, date_occ string, time_occ int, lat double"
+    incidents = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(received), schema).selectExpr("*", "date_occ as date_rptd", "lat as lon")
+    intake.clean_incident_load(incidents, f"{tmp_path}/accepted", f"{tmp_path}/quarantine")
+    accepted = spark.read.parquet(f"{tmp_path}/accepted").select("dr_no", "area", "copies").collect()
+    assert sorted(map(tuple, accepted)) == [(1, 7, 2), (3, 7, 1)]
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine").select("dr_no", "area", "copies", "reasons").collect()
+    assert sorted(map(tuple, quarantine), key=str) == [
+        (2, "07", 2, ["time"]), (3, "x", 1, ["area", "coordinates"]), (None, None, 1, ["area", "coordinates", "date", "time"])
+    ]
+    assert read.value == 3 * len(rows)
