@@ -19,8 +19,9 @@ def mo_code_patterns(incidents: DataFrame, one_in: int = ONE_IN) -> DataFrame:
     Codes are exact text, and each counts once per incident. Spark's FP-growth finds
     the sets without listing the combinations of each incident. Runs jobs while it is built.
     """
-    codes = F.array_sort(F.array_distinct(F.filter(F.split("mocodes", " "), lambda code: code != "")))
-    facts = incidents.select(codes.alias("codes")).where(F.size("codes") > 0)
+    codes = F.array_distinct(F.array_remove(F.split("mocodes", " "), ""))
+    # Texts without codes hold spaces only, so rows can be counted without splitting them.
+    facts = incidents.where(F.trim("mocodes") != "").select(codes.alias("codes"))
     n = facts.count()
     # Half an incident below the least count, so that rounding of the share can't raise it.
     share = (-(-n // one_in) - 0.5) / n if n else 1.0

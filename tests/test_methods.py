@@ -12,3 +12,7 @@ def test_tasks_hold_a_bounded_number_of_incidents(spark, monkeypatch):
     rows = spark.createDataFrame([("0100 0200",)] * 500, "mocodes string").coalesce(1)
     assert [tuple(row) for row in methods.mo_code_patterns(rows).collect()] == [(["0100", "0200"], 500, 1.0)]
     assert tasks[0] >= 100
+
+
+def test_incidents_without_codes_have_no_sets(spark):
+    assert methods.mo_code_patterns(spark.createDataFrame([(None,), (" ",)], "mocodes string")).collect() == []
