@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -13,6 +16,18 @@ ONE_IN = 10_000
 INCIDENTS_PER_TASK = 250_000
 
 
+@contextmanager
+def _fixed_plans(spark: SparkSession) -> Iterator[None]:
+    """Without adaptive plans, which run a shuffle each time a table is turned into an RDD, even just to count its partitions."""
+    name = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, False)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def mo_code_patterns(incidents: DataFrame, one_in: int = ONE_IN) -> DataFrame:
     """Sets of two or more codes that one in ``one_in`` incidents with codes holds, and their ``lift`` over chance.
 
@@ -26,7 +41,8 @@ def mo_code_patterns(incidents: DataFrame, one_in: int = ONE_IN) -> DataFrame:
     # Half an incident below the least count, so that rounding of the share can't raise it.
     share = (-(-n // one_in) - 0.5) / n if n else 1.0
     shared_out = facts.repartition(max(n // INCIDENTS_PER_TASK + 1, facts.sparkSession.sparkContext.defaultParallelism))
-    found = FPGrowth(itemsCol="codes", minSupport=share).fit(shared_out).freqItemsets
+    with _fixed_plans(facts.sparkSession):
+        found = FPGrowth(itemsCol="codes", minSupport=share).fit(shared_out).freqItemsets
     found = found.select(F.array_sort("items").alias("codes"), F.col("freq").alias("incidents"))
     alone = found.where(F.size("codes") == 1).select(F.col("codes")[0].alias("code"), F.col("incidents").alias("holders"))
     sets = found.where(F.size("codes") > 1)
