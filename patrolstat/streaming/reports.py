@@ -92,16 +92,18 @@ def _snapshots(
     checkpoint: str,
     trigger: dict | None,
     finish: Callable[[DataFrame], DataFrame] | None = None,
+    keep: bool = True,
 ) -> StreamingQuery:
     """Run the streaming aggregate ``report`` in complete mode, writing each micro-batch's snapshot to a folder of its own.
 
     A batch that is repeated after a crash replaces its own folder only, so the
     snapshot that readers use (see :func:`read_snapshot`) is always complete.
+    With ``keep=False`` a batch isn't held in memory, which suits a ``finish`` that reads it once.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # ``finish`` may use the batch several times; the running state must be updated only once.
-        batch = batch.persist() if finish else batch
+        batch = batch.persist() if finish and keep else batch
         (finish(batch) if finish else batch).write.mode("overwrite").parquet(f"{sink}/batch-{batch_id:012d}")
         batch.unpersist()
 
@@ -206,7 +208,7 @@ def stream_report_bursts(
         return counted.where(F.col("reports") >= least).select("location", "area_name", "first_day", "last_day", "reports")
 
     with _state_on_disk(stream.sparkSession):
-        return _snapshots(daily, sink, checkpoint, trigger, finish=bursts)
+        return _snapshots(daily, sink, checkpoint, trigger, finish=bursts, keep=False)
 
 
 def stream_surge_alerts(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
